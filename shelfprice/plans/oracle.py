@@ -1,0 +1,17 @@
+"""Reference SQL of the jobs, for DuckDB over the same tables registered as views.
+
+Each `<name>.sql` file beside this module states what the job of that name
+returns, independently of the Spark code; the tests compare the two.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+HERE = Path(__file__).parent / "sql"
+
+
+def oracle_queries() -> dict[str, str]:
+    if not HERE.exists():
+        return {}
+    return {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
