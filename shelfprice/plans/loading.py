@@ -136,9 +136,13 @@ def saved_plan(spark: SparkSession, base: str, root: str, as_of: date, params: P
 
 
 def run_daily_load(spark: SparkSession, base: str, as_of: date, root: str | None = None,
-                   params: Params = DEFAULT, unknown_stores: str = "quarantine") -> LoadResult:
+                   params: Params = DEFAULT, unknown_stores: str = "quarantine",
+                   snapshots: DataFrame | None = None) -> LoadResult:
     """Apply the daily load for `as_of` to the store under `root` (a new one by default).
 
+    Snapshot records come from `snapshots` when given (such as files landed by a
+    stream), else from the `snapshots` table under `base`.
+
     `unknown_stores` is 'stop' to fail before any write when a priced row names a
     store missing from the store table, or 'quarantine' to set such rows aside
     under quarantine/ and load the rest.
@@ -160,8 +164,8 @@ def run_daily_load(spark: SparkSession, base: str, as_of: date, root: str | None
         return result
 
     versions = sorted({r.version for r in loads})
-    snapshots = inputs.table(spark, base, "snapshots").where(F.col("version").isin(versions))
-    records = ingest.planned_records(snapshots, plan)
+    source = snapshots if snapshots is not None else inputs.table(spark, base, "snapshots")
+    records = ingest.planned_records(source.where(F.col("version").isin(versions)), plan)
     raw_path = os.path.join(store.path(root, "raw"), f"as_of={as_of.isoformat()}")
     if not store.exists(spark, os.path.join(raw_path, "_SUCCESS")):
         sinks.write_parquet(ingest.raw_price_rows(records), raw_path)
