@@ -1,15 +1,16 @@
 """Load planning: which snapshot versions to load and which stored dates to expire.
 
 The archive listing is tiny, so the plan has at most one row per day of the
-window. Every step stays a DataFrame; the freshness gate is an EXISTS subquery,
-so there is no cross join and nothing is collected to build the plan.
+window. Every step stays a DataFrame and nothing is collected to build the
+plan; the freshness gate is a window over the outstanding dates, which hold at
+most one row per day of the window, so that one group stays small.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_ymd, utc_date, version_date
@@ -90,7 +91,9 @@ def load_plan(listings: DataFrame, prices: DataFrame, as_of: date,
     deduped = dedupe_versions(window_versions(listings, as_of, params))
     loaded = loaded_dates(prices)
     outstanding = outstanding_dates(deduped, loaded)
-    loads = outstanding.where(_fresh_rows(outstanding, as_of, params).exists()).select(
+    expected = as_of - timedelta(days=params.freshness_lag_days)
+    gate = F.max((F.col("effective_date") == F.lit(expected)).cast("int")).over(Window.partitionBy())
+    loads = outstanding.withColumn("_fresh", gate).where(F.col("_fresh") == 1).select(
         "effective_date", "version", F.lit("load").alias("action")
     )
     expires = expired_dates(loaded, deduped).select(
