@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import commands, deals, planning
-from ..settings import DEFAULT, Params
+from ..settings import DEFAULT, Params, new_run_dir
 from ..sources.tables import read_prices, read_table
 
 
@@ -41,8 +41,15 @@ def stored_deals(spark: SparkSession, base: str, params: Params = DEFAULT) -> Da
 
 
 def parsed_commands(spark: SparkSession, base: str) -> DataFrame:
+    """The message log as parsed commands, written once per job and read back.
+
+    Bot jobs use the commands in several branches; staging them keeps the log's
+    scan, de-duplication shuffle and text parsing to one pass.
+    """
     scanned, _ = commands.message_scan(table(spark, base, "messages"))
-    return commands.parse_commands(scanned)
+    out = new_run_dir(spark, "commands")
+    commands.parse_commands(scanned).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def users(spark: SparkSession, base: str) -> DataFrame:
