@@ -95,7 +95,7 @@ def bootstrap(spark: SparkSession, base: str, root: str) -> None:
         return
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     history = quality.conform_price_history(inputs.table(spark, base, "price_history"), now)
-    history.write.mode("overwrite").partitionBy("effective_date").parquet(store.path(root, "prices"))
+    store.write_history(history, root)
     products = inputs.table(spark, base, "products").select(*ITEM_COLUMNS, "created_at")
     sinks.write_parquet(products, store.path(root, "products"))
     stores = quality.seed_stores(inputs.table(spark, base, "supermarkets"))

@@ -28,17 +28,6 @@ def stage(df: DataFrame, path: str, partition_by=None) -> DataFrame:
         df.sparkSession.read.parquet(path)
 
 
-def overwrite_dates(df: DataFrame, path: str) -> None:
-    """Replace only the effective_date partitions present in `df` (dynamic partition overwrite)."""
-    spark = df.sparkSession
-    old = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy("effective_date").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", old)
-
-
 def read_back(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 

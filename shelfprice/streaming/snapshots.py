@@ -29,13 +29,8 @@ def apply_batch(batch: DataFrame, batch_id: int, base: str, root: str, params: P
     newest = batch.agg(F.max(utc_date(F.col("landed_at"))).alias("d")).first()["d"]
     if newest is None:
         return
-    key = "spark.sql.sources.partitionOverwriteMode"
-    old = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        batch.write.mode("overwrite").partitionBy("version").parquet(staged)
-    finally:
-        spark.conf.set(key, old)
+    (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("version").parquet(staged))
     landed = spark.read.parquet(staged)
     run_daily_load(spark, base, newest + timedelta(days=1), root=root, params=params,
                    snapshots=landed)
