@@ -88,8 +88,11 @@ def snapshot_items(records: DataFrame) -> DataFrame:
 
 
 def new_items(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Catalog rows whose SKU is not stored yet; stored items are never updated."""
-    return items.join(products.select("sku"), "sku", "left_anti")
+    """Catalog rows whose SKU is not stored yet; stored items are never updated.
+
+    A record without a product code cannot become a catalog row and is left out.
+    """
+    return items.where(F.col("sku").isNotNull()).join(products.select("sku"), "sku", "left_anti")
 
 
 def catalog_append(products: DataFrame, new: DataFrame, created_at) -> DataFrame:

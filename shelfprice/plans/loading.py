@@ -182,10 +182,10 @@ def run_daily_load(spark: SparkSession, base: str, as_of: date, root: str | None
     if unknown_stores == "stop":
         if unknown.limit(1).count() > 0:
             raise UnknownStoreError(f"priced rows of {as_of} name unknown stores")
-    else:
-        sinks.write_parquet(unknown, os.path.join(store.path(root, "quarantine"),
-                                                  f"as_of={as_of.isoformat()}"))
-        priced = priced.join(known, "supermarket", "left_semi")
+    # Rows without a product code cannot be stored either; they join the quarantine.
+    unknown = unknown.unionByName(priced.where(F.col("sku").isNull()))
+    sinks.write_parquet(unknown, os.path.join(store.path(root, "quarantine"), f"as_of={as_of.isoformat()}"))
+    priced = priced.join(known, "supermarket", "left_semi").where(F.col("sku").isNotNull())
 
     products = spark.read.parquet(store.path(root, "products"))
     new = ingest.new_items(ingest.snapshot_items(records), products)
