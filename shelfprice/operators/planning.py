@@ -102,6 +102,37 @@ def load_plan(listings: DataFrame, prices: DataFrame, as_of: date,
     return loads.unionByName(expires)
 
 
+def runs_without_loads(listings: DataFrame, prices: DataFrame, runs: DataFrame,
+                       params: Params = DEFAULT) -> DataFrame:
+    """The run dates (column run_date) whose load plan would load nothing, all in one plan.
+
+    Each run takes the newest listing fetched on or before it: an as-of match done
+    by ordering runs and listings on one date line and carrying the last listing
+    forward. Both inputs hold at most a few rows per day, so that ordering is small.
+    """
+    line = runs.select(
+        F.col("run_date").alias("day"), F.lit(1).alias("kind"), F.col("run_date"),
+        F.lit(None).cast("timestamp").alias("fetched_at"), F.lit(None).cast("long").alias("listing_id"),
+        F.lit(None).cast(listings.schema["timestamps"].dataType).alias("timestamps"),
+    ).unionByName(listings.select(
+        utc_date(F.col("fetched_at")).alias("day"), F.lit(0).alias("kind"),
+        F.lit(None).cast("date").alias("run_date"), "fetched_at", "listing_id", "timestamps",
+    ))
+    upto = Window.orderBy("day", "kind", "fetched_at", "listing_id").rowsBetween(
+        Window.unboundedPreceding, 0)
+    newest = F.last(F.when(F.col("kind") == 0, F.struct("listing_id", "timestamps")), ignorenulls=True)
+    matched = line.withColumn("l", newest.over(upto)).where(F.col("kind") == 1)
+    entries = matched.select("run_date", F.explode("l.timestamps").alias("version"))
+    vdate = version_date(F.col("version"))
+    kept = entries.where(vdate.between(F.date_sub("run_date", params.window_days),
+                                       F.date_sub("run_date", 1)))
+    dates = kept.select("run_date", F.date_sub(vdate, params.publish_lag_days).alias("effective_date"))
+    expected = dates.where(
+        F.col("effective_date") == F.date_sub("run_date", params.freshness_lag_days)
+    ).join(loaded_dates(prices), "effective_date", "left_anti")
+    return runs.select("run_date").join(expected.select("run_date"), "run_date", "left_anti").distinct()
+
+
 def expire_prices(history: DataFrame, plan: DataFrame) -> DataFrame:
     """Stored rows (as stored) whose parsed date is not expired by the plan; repeats kept."""
     gone = plan.where(F.col("action") == "expire").select(

@@ -38,45 +38,60 @@ def seed_stores(stores: DataFrame) -> DataFrame:
     return old.unionByName(seed.join(old.select("supermarket"), "supermarket", "left_anti"))
 
 
-def _rule(table: str, rule: str, n) -> DataFrame:
-    return n.select(F.lit(table).alias("table"), F.lit(rule).alias("rule"), F.col("n").cast("long"))
+def _counts(table: str, df: DataFrame, rules: dict) -> DataFrame:
+    """One pass over `df`: each named condition counted, then one (table, rule, n) row per rule."""
+    agg = df.agg(*[F.count_if(cond).alias(name) for name, cond in rules.items()])
+    pairs = F.array(*[F.struct(F.lit(name).alias("rule"), F.col(name).cast("long").alias("n"))
+                      for name in rules])
+    return agg.select(F.lit(table).alias("table"), F.explode(pairs).alias("r")).select(
+        "table", "r.rule", "r.n")
+
+
+def _with_refs(df: DataFrame, col: str, ref: DataFrame, ref_col: str) -> DataFrame:
+    """Adds `_in_<col>`: whether the value exists in the referenced key column."""
+    keys = ref.select(F.col(ref_col).alias(col)).where(F.col(col).isNotNull()).distinct()
+    return df.join(keys.withColumn(f"_in_{col}", F.lit(True)), col, "left")
 
 
 def constraint_violations(products: DataFrame, stores: DataFrame, users: DataFrame,
                           history: DataFrame, watchlists: DataFrame,
                           omissions: DataFrame) -> DataFrame:
-    """(table, rule, n) for every broken rule with n > 0."""
+    """(table, rule, n) for every broken rule with n > 0; one aggregate pass per table."""
+
+    def too_long(col, limit):
+        return F.char_length(F.col(col).cast("string")) > limit
+
+    def orphan(col):
+        return F.col(col).isNotNull() & F.col(f"_in_{col}").isNull()
+
     parts = []
-    for name, df, key in (("products", products, "sku"), ("supermarkets", stores, "supermarket"),
-                          ("chat_users", users, "user_id")):
-        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("c"))
+    for name, df, key, lengths in (
+        ("products", products, "sku", {"sku": 20}),
+        ("supermarkets", stores, "supermarket", {"supermarket": 10}),
+        ("chat_users", users, "user_id", {"display_language": 2, "is_subscribed": 1}),
+    ):
+        per_key = df.groupBy(key).agg(
+            F.count(F.lit(1)).alias("_c"),
+            *[F.count_if(too_long(c, n)).alias(f"_len_{c}") for c, n in lengths.items()])
         agg = per_key.agg(
-            F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("c"))), F.lit(0)).alias("nulls"),
-            F.coalesce(F.sum(F.when(F.col(key).isNotNull(), F.col("c") - 1)), F.lit(0)).alias("dups"),
+            F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_c"))), F.lit(0)).alias("pk_null"),
+            F.coalesce(F.sum(F.when(F.col(key).isNotNull(), F.col("_c") - 1)), F.lit(0)).alias("pk_duplicate"),
+            *[F.coalesce(F.sum(f"_len_{c}"), F.lit(0)).alias(f"len_{c}") for c in lengths],
         )
-        parts.append(_rule(name, "pk_null", agg.select(F.col("nulls").alias("n"))))
-        parts.append(_rule(name, "pk_duplicate", agg.select(F.col("dups").alias("n"))))
-
-    def orphans(table, df, col, ref, ref_col):
-        refs = ref.select(F.col(ref_col).alias(col)).where(F.col(col).isNotNull()).distinct()
-        miss = df.where(F.col(col).isNotNull()).join(refs, col, "left_anti")
-        return _rule(table, f"fk_{col}", miss.agg(F.count(F.lit(1)).alias("n")))
-
-    parts.append(orphans("price_history", history, "sku", products, "sku"))
-    parts.append(orphans("price_history", history, "supermarket", stores, "supermarket"))
-    parts.append(orphans("watchlists", watchlists, "sku", products, "sku"))
-    parts.append(orphans("watchlists", watchlists, "user_id", users, "user_id"))
-
-    limits = [
-        ("products", products, "sku", 20), ("price_history", history, "sku", 20),
-        ("watchlists", watchlists, "sku", 20),
-        ("supermarkets", stores, "supermarket", 10), ("price_history", history, "supermarket", 10),
-        ("price_history", history, "effective_date", 8), ("omission_log", omissions, "omission_date", 8),
-        ("chat_users", users, "display_language", 2), ("chat_users", users, "is_subscribed", 1),
-    ]
-    for table, df, col, limit in limits:
-        n = df.agg(F.count(F.when(F.char_length(F.col(col).cast("string")) > limit, 1)).alias("n"))
-        parts.append(_rule(table, f"len_{col}", n))
+        names = ["pk_null", "pk_duplicate", *[f"len_{c}" for c in lengths]]
+        pairs = F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).cast("long").alias("n")) for n in names])
+        parts.append(agg.select(F.lit(name).alias("table"), F.explode(pairs).alias("r"))
+                     .select("table", "r.rule", "r.n"))
+
+    h = _with_refs(_with_refs(history, "sku", products, "sku"), "supermarket", stores, "supermarket")
+    parts.append(_counts("price_history", h, {
+        "fk_sku": orphan("sku"), "fk_supermarket": orphan("supermarket"),
+        "len_sku": too_long("sku", 20), "len_supermarket": too_long("supermarket", 10),
+        "len_effective_date": too_long("effective_date", 8)}))
+    w = _with_refs(_with_refs(watchlists, "sku", products, "sku"), "user_id", users, "user_id")
+    parts.append(_counts("watchlists", w, {
+        "fk_sku": orphan("sku"), "fk_user_id": orphan("user_id"), "len_sku": too_long("sku", 20)}))
+    parts.append(_counts("omission_log", omissions, {"len_omission_date": too_long("omission_date", 8)}))
     return reduce(DataFrame.unionByName, parts).where(F.col("n") > 0)
 
 

@@ -285,17 +285,10 @@ def log_omissions(spark: SparkSession, base: str, run_dates: list[date] | None =
     """
     listings = inputs.table(spark, base, "version_listings")
     if run_dates is None:
-        run_dates = sorted(r.d for r in listings.select(utc_date(F.col("fetched_at")).alias("d"))
-                           .distinct().collect())
-    stored = inputs.prices(spark, base)
-    empties = None
-    for d in run_dates:
-        plan = planning.load_plan(listings, stored, d, params)
-        row = spark.range(1).select(F.lit(d).alias("run_date")).where(
-            ~plan.where(F.col("action") == "load").exists())
-        empties = row if empties is None else empties.unionByName(row)
-    if empties is None:
-        empties = spark.createDataFrame([], "run_date date")
+        runs = listings.select(utc_date(F.col("fetched_at")).alias("run_date")).distinct()
+    else:
+        runs = spark.createDataFrame([(d,) for d in run_dates], "run_date date")
+    empties = planning.runs_without_loads(listings, inputs.prices(spark, base), runs, params)
     out = new_run_dir(spark, "omissions")
     sinks.write_parquet(quality.log_omissions(inputs.table(spark, base, "omission_log"), empties), out)
     return spark.read.parquet(out)
