@@ -99,3 +99,11 @@ def price_series(prices: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("sku").orderBy("effective_date")
     return daily.withColumn("position", F.row_number().over(w).cast("int"))
+
+
+def store_deal_share(deals: DataFrame) -> DataFrame:
+    """Per store: SKUs it is cheapest for on the latest date, how many are deals, and the share."""
+    return deals.groupBy("supermarket").agg(
+        F.count(F.lit(1)).alias("best_skus"),
+        F.count_if(F.col("is_deal") == "y").alias("deal_skus"),
+    ).withColumn("deal_share", F.col("deal_skus") / F.col("best_skus"))

@@ -57,3 +57,8 @@ def deal_catalog(spark: SparkSession, base: str, params: Params = DEFAULT) -> Da
 
 def price_labels(spark: SparkSession, base: str, params: Params = DEFAULT) -> DataFrame:
     return reports.price_labels(inputs.stored_deals(spark, base, params), params)
+
+
+def store_deal_share(spark: SparkSession, base: str, params: Params = DEFAULT) -> DataFrame:
+    """Per store, the SKUs it wins on the latest date and how many of them are deals."""
+    return deals.store_deal_share(inputs.stored_deals(spark, base, params))
