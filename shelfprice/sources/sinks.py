@@ -24,8 +24,10 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
 def stage(df: DataFrame, path: str, partition_by=None) -> DataFrame:
     """Write `df` and read it back: later steps and retries see exactly the staged rows."""
     write_parquet(df, path, partition_by=partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else \
-        df.sparkSession.read.parquet(path)
+    reader = df.sparkSession.read
+    if not partition_by:
+        reader = reader.schema(df.schema)
+    return reader.parquet(path)
 
 
 def read_back(spark: SparkSession, path: str) -> DataFrame:
