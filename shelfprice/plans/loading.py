@@ -19,7 +19,7 @@ from ..functions.dates import utc_date, ymd_text
 from ..operators import deals, ingest, planning, promotions, quality
 from ..settings import DEFAULT, Params, new_run_dir
 from ..sources import sinks, store
-from ..sources.tables import ITEM_COLUMNS, PRICE_COLUMNS
+from ..sources.tables import ITEM_COLUMNS, PRICE_COLUMNS, spread
 from . import inputs
 
 
@@ -165,7 +165,7 @@ def run_daily_load(spark: SparkSession, base: str, as_of: date, root: str | None
 
     versions = sorted({r.version for r in loads})
     source = snapshots if snapshots is not None else inputs.table(spark, base, "snapshots")
-    records = ingest.planned_records(source.where(F.col("version").isin(versions)), plan)
+    records = spread(ingest.planned_records(source.where(F.col("version").isin(versions)), plan))
     raw_path = os.path.join(store.path(root, "raw"), f"as_of={as_of.isoformat()}")
     if not store.exists(spark, os.path.join(raw_path, "_SUCCESS")):
         sinks.write_parquet(ingest.raw_price_rows(records), raw_path)

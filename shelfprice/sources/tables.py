@@ -41,3 +41,13 @@ def typed_prices(history: DataFrame) -> DataFrame:
 
 def read_prices(spark: SparkSession, base: str) -> DataFrame:
     return typed_prices(read_table(spark, base, "price_history"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartition when a scan yields fewer partitions than the session has cores.
+
+    A large table already splits into many row groups and is returned as is; a
+    table stored as one row group would otherwise run every per-row step in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
