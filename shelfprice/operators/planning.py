@@ -2,8 +2,7 @@
 
 The archive listing is tiny, so the plan has at most one row per day of the
 window. Every step stays a DataFrame and nothing is collected to build the
-plan; the freshness gate is a window over the outstanding dates, which hold at
-most one row per day of the window, so that one group stays small.
+plan; the freshness gate is an EXISTS subquery over the outstanding dates.
 """
 
 from __future__ import annotations
@@ -91,9 +90,10 @@ def load_plan(listings: DataFrame, prices: DataFrame, as_of: date,
     deduped = dedupe_versions(window_versions(listings, as_of, params))
     loaded = loaded_dates(prices)
     outstanding = outstanding_dates(deduped, loaded)
-    expected = as_of - timedelta(days=params.freshness_lag_days)
-    gate = F.max((F.col("effective_date") == F.lit(expected)).cast("int")).over(Window.partitionBy())
-    loads = outstanding.withColumn("_fresh", gate).where(F.col("_fresh") == 1).select(
+    # The gate is an EXISTS subquery: Spark evaluates it once and filters with the
+    # result, so no window gathers the outstanding dates into one task.
+    fresh = _fresh_rows(outstanding, as_of, params).exists()
+    loads = outstanding.where(fresh).select(
         "effective_date", "version", F.lit("load").alias("action")
     )
     expires = expired_dates(loaded, deduped).select(
