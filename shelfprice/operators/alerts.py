@@ -101,7 +101,7 @@ def draw_deals(users: DataFrame, catalog: DataFrame, params: Params = DEFAULT) -
     take = F.least(F.lit(params.n_draws).cast("long"), F.col("_p"))
     slots = (
         users.select("user_id", F.col("display_language").alias("language"))
-        .join(F.broadcast(sizes), "language")
+        .join(sizes, "language")
         .where(F.col("_p") > 0)
         .withColumn("_start", F.pmod(F.xxhash64(seed, F.col("user_id")), F.col("_p")))
         .select("user_id", "language", "_start", "_p",

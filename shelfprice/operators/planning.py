@@ -139,7 +139,7 @@ def expire_prices(history: DataFrame, plan: DataFrame) -> DataFrame:
         F.col("effective_date").alias("_gone")
     )
     parsed = history.withColumn("_d", parse_ymd(F.col("effective_date")))
-    kept = parsed.join(F.broadcast(gone), parsed["_d"] == gone["_gone"], "left_anti")
+    kept = parsed.join(gone, parsed["_d"] == gone["_gone"], "left_anti")
     return kept.drop("_d")
 
 

@@ -1,0 +1,27 @@
+"""Broadcast hints behind a row-count check.
+
+Store ranks, card rules and reply templates are small by nature, but nothing in
+the data promises it. `checked_broadcast` counts at most `max_rows + 1` rows of
+the candidate side (the scan stops there, so the check is cheap even when the
+table turns out large) and hints a broadcast only when it fits. A larger side is
+returned unhinted: the join stays a shuffle join, and adaptive execution may
+still broadcast it if its measured size is below the session threshold.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a hinted broadcast side may hold; dimension tables here have a few dozen.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def fits(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether `df` has at most `max_rows` rows, reading no more than one row past that."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """`df` with a broadcast hint when it has at most `max_rows` rows, else `df` as is."""
+    return F.broadcast(df) if fits(df, max_rows) else df

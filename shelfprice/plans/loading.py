@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import utc_date, ymd_text
 from ..operators import deals, ingest, planning, promotions, quality
+from ..operators.sizing import checked_broadcast
 from ..settings import DEFAULT, Params, new_run_dir
 from ..sources import sinks, store
 from ..sources.tables import ITEM_COLUMNS, PRICE_COLUMNS, spread
@@ -172,7 +173,7 @@ def run_daily_load(spark: SparkSession, base: str, as_of: date, root: str | None
     raw = spark.read.parquet(raw_path)
 
     stores = spark.read.parquet(store.path(root, "supermarkets"))
-    known = F.broadcast(stores.select("supermarket"))
+    known = checked_broadcast(stores.select("supermarket"))
     load_time = datetime.now(timezone.utc).replace(tzinfo=None)
     priced = promotions.price_promotions(ingest.clean_prices(raw), params.min_price_ratio)
     priced_path = os.path.join(store.path(root, "priced"), f"as_of={as_of.isoformat()}")

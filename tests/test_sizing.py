@@ -1,0 +1,30 @@
+"""Broadcast hints are given only to sides whose row count was checked."""
+
+from pyspark.sql import functions as F
+
+from shelfprice.operators.sizing import checked_broadcast, fits
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_fits_reads_only_past_the_bound(spark):
+    assert fits(spark.range(10), 10)
+    assert not fits(spark.range(11), 10)
+    assert fits(spark.range(0), 0)
+
+
+def test_small_side_is_broadcast_and_large_side_is_not(spark):
+    prev = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        facts = spark.range(1000).withColumn("k", F.col("id") % 7)
+        small = spark.range(7).withColumnRenamed("id", "k")
+        hinted = facts.join(checked_broadcast(small, 7), "k")
+        assert "BroadcastHashJoin" in _plan(hinted)
+        unhinted = facts.join(checked_broadcast(small, 6), "k")
+        assert "BroadcastHashJoin" not in _plan(unhinted)
+        assert hinted.count() == unhinted.count() == 1000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", prev)
