@@ -113,18 +113,30 @@ def draw_deals(users: DataFrame, catalog: DataFrame, params: Params = DEFAULT) -
 
 
 def watchlist_view(watchlists: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
-    """Every watch row (repeats kept), localized and numbered per user in catalog order."""
+    """Every watch row (repeats kept), localized and numbered per user in catalog order.
+
+    Repeated rows are counted first (a partial aggregate), so the per-user window
+    runs over distinct SKU rows, at most the catalog's size however many repeats
+    a user has; each counted row then expands back to its consecutive positions.
+    """
     j = watchlists.select("user_id", "sku").join(products, "sku", "left").join(
         users.select("user_id", "display_language"), "user_id", "left"
     )
     lang = F.col("display_language")
-    w = Window.partitionBy("user_id").orderBy(
-        F.asc_nulls_last("department_en"), F.asc_nulls_last("category_en"),
-        F.asc_nulls_last("subcategory_en"), F.asc("sku"),
-    )
-    return j.select(
-        "user_id", "sku",
+    keyed = j.select(
+        "user_id", "sku", "department_en", "category_en", "subcategory_en",
         localize(lang, F.col("brand_en"), F.col("brand_zh")).alias("brand"),
         localize(lang, F.col("name_en"), F.col("name_zh")).alias("name"),
-        F.row_number().over(w).cast("int").alias("position"),
+    )
+    counted = keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("user_id").orderBy(
+        F.asc_nulls_last("department_en"), F.asc_nulls_last("category_en"),
+        F.asc_nulls_last("subcategory_en"), F.asc("sku"), F.asc("brand"), F.asc("name"),
+    ).rowsBetween(Window.unboundedPreceding, -1)
+    first = F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1
+    placed = counted.withColumn("_first", first.cast("int"))
+    return placed.select(
+        "user_id", "sku", "brand", "name",
+        F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("_n").cast("int") - 1))
+        .alias("position"),
     )

@@ -41,3 +41,41 @@ def test_no_cartesian_product_in_draws_or_alerts(spark, sf001):
     for df in plans:
         text = df._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_watchlist_positions_with_a_hot_user_match_a_plain_numbering(spark):
+    # Made-up users and SKUs: user 1 holds most rows, many of them repeats; a null SKU,
+    # a SKU missing from the catalog and a user missing from the user table are included.
+    watch = [("1", "A1")] * 40 + [("1", "B2")] * 25 + [("1", "C3"), ("1", None), ("1", "ZZ")] \
+        + [("2", "B2"), ("2", "A1"), ("2", "B2"), ("3", "C3")]
+    products = [("A1", "Food", "Snacks", None, "ba", "bz", "na", "nz"),
+                ("B2", "Food", None, None, "bb", "by", "nb", "ny"),
+                ("C3", None, None, None, "bc", "bx", "nc", "nx")]
+    users = [("1", "en"), ("2", "zh")]
+    w = spark.createDataFrame(watch, "user_id string, sku string")
+    p = spark.createDataFrame(products, "sku string, department_en string, category_en string, "
+                              "subcategory_en string, brand_en string, brand_zh string, "
+                              "name_en string, name_zh string")
+    u = spark.createDataFrame(users, "user_id string, display_language string")
+    def order(t):
+        return tuple((v is None, "" if v is None else str(v)) for v in t)
+
+    got = sorted((tuple(r) for r in A.watchlist_view(w, p, u).select(
+        "user_id", "sku", "brand", "name", "position").collect()), key=order)
+
+    catalog = {r[0]: r for r in products}
+    langs = dict(users)
+    expected = []
+    for uid in sorted({x[0] for x in watch}):
+        rows = []
+        for _, sku in (x for x in watch if x[0] == uid):
+            prod = catalog.get(sku)
+            dept, cat, sub = (prod[1], prod[2], prod[3]) if prod else (None, None, None)
+            en = langs.get(uid) == "en"
+            brand = (prod[4] if en else prod[5]) if prod else None
+            name = (prod[6] if en else prod[7]) if prod else None
+            key = tuple((v is None, v or "") for v in (dept, cat, sub)) + ((sku is not None, sku or ""),)
+            rows.append((key, sku, brand, name))
+        rows.sort(key=lambda r: r[0])
+        expected += [(uid, sku, brand, name, i + 1) for i, (_, sku, brand, name) in enumerate(rows)]
+    assert got == sorted(expected, key=order)
