@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..settings import BOT_COMMANDS, DEFAULT, Params
-from .sequence import keyed_prefix_count
+from .sequence import keyed_prefix_count, keyed_running_sums, order_range
 
 LINK_MARK = "/opw/product/"
 
@@ -264,3 +264,79 @@ def replay_watchlist_state(cmds: DataFrame, users: DataFrame, watchlists: DataFr
     pairs = start.join(flips, ["uid", "code"], "full")
     present = F.coalesce("had", F.lit(False)) != ((F.coalesce("n", F.lit(0)) % 2) == 1)
     return pairs.where(present).select(F.col("uid").alias("user_id"), F.col("code").alias("sku"))
+
+
+def _is(command: str):
+    """1 for rows of `command`, else 0."""
+    return (F.col("command") == command).cast("long")
+
+
+def replay_command_results(cmds: DataFrame, users: DataFrame, watchlists: DataFrame,
+                           products: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """One result per command of the log, each answered against the state that the
+    user's earlier commands left, as the bot answers them one at a time.
+
+    Columns: seq, user_id, command, language, status. /start gives 'new' (language
+    from the sender's language code) or 'repeat'; /sub the new subscription flag;
+    /lang the new language; /edit 'add', 'remove' or 'na'; /bye the language of a
+    present user; a command from an absent user gives language 'na'. Other commands
+    carry the user's language at that point and a null status.
+
+    A user's log is cut into lifetimes by counting their earlier /bye rows; a
+    lifetime opens at its first /start (lifetime 0 of a stored user is open from
+    the start) and the subscription and language at each row are the opening
+    values flipped by the parity of the toggles since the opening. Every step is
+    a partial aggregate or a sliced running sum, so a very active user is spread
+    over many tasks.
+    """
+    rows = cmds.select("seq", "uid", "command", "code", "language_code").withColumn("_bye", _is("/bye"))
+    seqs = order_range(cmds, "seq")
+    rows = keyed_running_sums(rows, ["uid"], "seq", ["_bye"], params.prefix_slices, bounds=seqs)
+    rows = rows.withColumn("_g", F.col("_bye_upto") - F.col("_bye")).drop("_bye", "_bye_upto")
+    opens = rows.where(F.col("command") == "/start").groupBy("uid", "_g").agg(
+        F.min(F.struct("seq", "language_code")).alias("_o"))
+    stored = _users(users).withColumn("_stored", F.lit(True))
+    j = rows.join(opens, ["uid", "_g"], "left").join(stored, "uid", "left")
+    from_start = F.col("_stored").isNotNull() & (F.col("_g") == 0)
+    open_seq = F.col("_o.seq")
+    present = from_start | (open_seq.isNotNull() & (F.col("seq") > open_seq))
+    j = j.withColumn("_present", present)
+    live = F.col("_present").cast("long")
+    j = j.withColumn("_sub", _is("/sub") * live).withColumn("_lang", _is("/lang") * live)
+    j = keyed_running_sums(j, ["uid", "_g"], "seq", ["_sub", "_lang"], params.prefix_slices, bounds=seqs)
+
+    base_lang = F.when(from_start, F.col("stored_language")).otherwise(start_language(F.col("_o.language_code")))
+    base_sub = F.when(from_start, F.col("stored_subscribed")).otherwise(F.lit("n"))
+    lang_now = _flip(base_lang, (F.col("_lang_upto") % 2) == 1, "en", "zh")
+    lang_before = _flip(base_lang, ((F.col("_lang_upto") - F.col("_lang")) % 2) == 1, "en", "zh")
+    sub_now = _flip(base_sub, (F.col("_sub_upto") % 2) == 1, "y", "n")
+    j = j.withColumn("_lang_now", lang_now).withColumn("_lang_before", lang_before).withColumn("_sub_now", sub_now)
+
+    skus = products.select(F.col("sku").alias("code")).distinct().withColumn("_valid", F.lit(True))
+    edits = j.where((F.col("command") == "/edit") & F.col("_present")).join(skus, "code", "left")
+    good = keyed_prefix_count(edits.where(F.col("_valid").isNotNull()).select("seq", "uid", "_g", "code"),
+                              ["uid", "_g", "code"], "seq", params.prefix_slices, bounds=seqs)
+    had = watch_pairs(watchlists).select("uid", F.col("sku").alias("code"), F.lit(0).cast("long").alias("_g"),
+                                         F.lit(True).alias("_had"))
+    flips = good.join(had, ["uid", "_g", "code"], "left")
+    present_pair = F.coalesce(F.col("_had"), F.lit(False)) != ((F.col("k") - 1) % 2 == 1)
+    edit_status = flips.select("seq", F.when(present_pair, "remove").otherwise("add").alias("_edit"))
+
+    out = j.join(edit_status, "seq", "left")
+    c = F.col("command")
+    p = F.col("_present")
+    na = F.lit("na")
+    language = (
+        F.when(c == "/start", F.when(p, F.col("_lang_before")).otherwise(start_language(F.col("language_code"))))
+        .when(~p, na)
+        .when(c == "/lang", F.col("_lang_now"))
+        .otherwise(F.col("_lang_before"))
+    )
+    status = (
+        F.when(c == "/start", F.when(p, "repeat").otherwise("new"))
+        .when(c == "/sub", F.when(p, F.col("_sub_now")).otherwise(na))
+        .when(c == "/edit", F.when(p, F.coalesce(F.col("_edit"), na)).otherwise(na))
+        .otherwise(F.lit(None).cast("string"))
+    )
+    return out.select("seq", F.col("uid").alias("user_id"), "command", language.alias("language"),
+                      status.alias("status"))

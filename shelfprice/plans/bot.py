@@ -84,6 +84,16 @@ def replay_watchlist_state(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def replay_command_results(spark: SparkSession, base: str, params: Params = DEFAULT) -> DataFrame:
+    """One result per command of the whole log, each answered against the state the
+    sender's earlier commands left: registrations, toggles, watch edits and leaving
+    as the bot applies them one at a time."""
+    return commands.replay_command_results(
+        inputs.parsed_commands(spark, base), inputs.users(spark, base),
+        inputs.table(spark, base, "watchlists"), inputs.table(spark, base, "products"), params,
+    )
+
+
 def command_results(spark: SparkSession, base: str, params: Params = DEFAULT) -> DataFrame:
     """Per command: (seq, user_id, command, language, status, first_name, code).
 
