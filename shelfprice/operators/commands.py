@@ -272,15 +272,17 @@ def _is(command: str):
 
 
 def replay_command_results(cmds: DataFrame, users: DataFrame, watchlists: DataFrame,
-                           products: DataFrame, params: Params = DEFAULT) -> DataFrame:
+                           products: DataFrame, deals: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """One result per command of the log, each answered against the state that the
     user's earlier commands left, as the bot answers them one at a time.
 
     Columns: seq, user_id, command, language, status. /start gives 'new' (language
     from the sender's language code) or 'repeat'; /sub the new subscription flag;
     /lang the new language; /edit 'add', 'remove' or 'na'; /bye the language of a
-    present user; a command from an absent user gives language 'na'. Other commands
-    carry the user's language at that point and a null status.
+    present user; a command from an absent user gives language 'na'. /list gives
+    'empty' when the sender watches nothing at that point and /alert when none of
+    their watched SKUs is a current deal (`deals` rows with is_deal 'y'); other
+    commands carry the user's language at that point and a null status.
 
     A user's log is cut into lifetimes by counting their earlier /bye rows; a
     lifetime opens at its first /start (lifetime 0 of a stored user is open from
@@ -320,9 +322,29 @@ def replay_command_results(cmds: DataFrame, users: DataFrame, watchlists: DataFr
                                          F.lit(True).alias("_had"))
     flips = good.join(had, ["uid", "_g", "code"], "left")
     present_pair = F.coalesce(F.col("_had"), F.lit(False)) != ((F.col("k") - 1) % 2 == 1)
-    edit_status = flips.select("seq", F.when(present_pair, "remove").otherwise("add").alias("_edit"))
-
-    out = j.join(edit_status, "seq", "left")
+    edit_status = flips.select("seq", "code", F.when(present_pair, "remove").otherwise("add").alias("_edit"))
+
+    # Watched pairs at each row: the stored pairs open lifetime 0, every applied edit
+    # adds or removes one, and a sliced running sum of those steps gives the count.
+    deal_codes = deals.where(F.col("is_deal") == "y").select(F.col("sku").alias("code")).join(
+        skus, "code", "left_semi").distinct().withColumn("_deal", F.lit(1).cast("long"))
+    steps = edit_status.join(deal_codes, "code", "left").select(
+        "seq", "_edit",
+        F.when(F.col("_edit") == "add", 1).otherwise(-1).cast("long").alias("_step"),
+        (F.when(F.col("_edit") == "add", 1).otherwise(-1) * F.coalesce("_deal", F.lit(0))).cast("long")
+        .alias("_dstep"),
+    )
+    start_pairs = watch_pairs(watchlists).select("uid", F.col("sku").alias("code")).join(
+        deal_codes, "code", "left").groupBy("uid").agg(
+        F.count(F.lit(1)).alias("_pairs0"), F.sum(F.coalesce("_deal", F.lit(0))).alias("_deals0"))
+    out = j.join(steps, "seq", "left").join(start_pairs, "uid", "left").fillna(0, ["_step", "_dstep"])
+    out = keyed_running_sums(out, ["uid", "_g"], "seq", ["_step", "_dstep"], params.prefix_slices,
+                             bounds=seqs)
+    first = F.col("_g") == 0
+    pairs_before = (F.when(first, F.coalesce("_pairs0", F.lit(0))).otherwise(0)
+                    + F.col("_step_upto") - F.col("_step"))
+    deals_before = (F.when(first, F.coalesce("_deals0", F.lit(0))).otherwise(0)
+                    + F.col("_dstep_upto") - F.col("_dstep"))
     c = F.col("command")
     p = F.col("_present")
     na = F.lit("na")
@@ -336,6 +358,8 @@ def replay_command_results(cmds: DataFrame, users: DataFrame, watchlists: DataFr
         F.when(c == "/start", F.when(p, "repeat").otherwise("new"))
         .when(c == "/sub", F.when(p, F.col("_sub_now")).otherwise(na))
         .when(c == "/edit", F.when(p, F.coalesce(F.col("_edit"), na)).otherwise(na))
+        .when((c == "/list") & (pairs_before == 0), "empty")
+        .when((c == "/alert") & (deals_before == 0), "empty")
         .otherwise(F.lit(None).cast("string"))
     )
     return out.select("seq", F.col("uid").alias("user_id"), "command", language.alias("language"),

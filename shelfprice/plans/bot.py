@@ -90,7 +90,8 @@ def replay_command_results(spark: SparkSession, base: str, params: Params = DEFA
     as the bot applies them one at a time."""
     return commands.replay_command_results(
         inputs.parsed_commands(spark, base), inputs.users(spark, base),
-        inputs.table(spark, base, "watchlists"), inputs.table(spark, base, "products"), params,
+        inputs.table(spark, base, "watchlists"), inputs.table(spark, base, "products"),
+        inputs.stored_deals(spark, base, params), params,
     )
 
 

@@ -4,9 +4,10 @@ import os
 import random
 
 from shelfprice.operators import commands as C
+from shelfprice.operators import deals as D
 from shelfprice.operators.sequence import keyed_running_sums
 from shelfprice.settings import Params
-from shelfprice.sources.tables import read_table
+from shelfprice.sources.tables import read_prices, read_table
 
 CMD_SCHEMA = "seq long, uid string, command string, code string, language_code string"
 
@@ -15,8 +16,17 @@ def _flip(v, a, b):
     return b if v == a else a
 
 
-def one_at_a_time(cmds, users, pairs, skus):
+def _empty(command, uid, pairs, deals):
+    if command == "/list":
+        return None if any(p[0] == uid for p in pairs) else "empty"
+    if command == "/alert":
+        return None if any(p[0] == uid and p[1] in deals for p in pairs) else "empty"
+    return None
+
+
+def one_at_a_time(cmds, users, pairs, skus, deals=frozenset()):
     """The bot's own order: each command reads and changes the state of the ones before."""
+    deals = set(deals) & set(skus)
     state = {u: [lang, sub] for u, lang, sub in users}
     pairs = set(pairs)
     out = []
@@ -33,7 +43,8 @@ def one_at_a_time(cmds, users, pairs, skus):
                 state[uid] = [lang, "n"]
                 out.append((seq, uid, command, lang, "new"))
         elif not present:
-            out.append((seq, uid, command, "na", "na" if command in ("/sub", "/edit") else None))
+            status = "na" if command in ("/sub", "/edit") else _empty(command, uid, pairs, deals)
+            out.append((seq, uid, command, "na", status))
         elif command == "/sub":
             state[uid][1] = _flip(state[uid][1], "y", "n")
             out.append((seq, uid, command, state[uid][0], state[uid][1]))
@@ -54,7 +65,7 @@ def one_at_a_time(cmds, users, pairs, skus):
             out.append((seq, uid, command, state[uid][0], None))
             del state[uid]
         else:
-            out.append((seq, uid, command, state[uid][0], None))
+            out.append((seq, uid, command, state[uid][0], _empty(command, uid, pairs, deals)))
     return out
 
 
@@ -62,13 +73,15 @@ def _order(t):
     return tuple((v is None, "" if v is None else str(v)) for v in t)
 
 
-def _check(spark, cmds, users, pairs, skus, params):
+def _check(spark, cmds, users, pairs, skus, params, deals=()):
     c = spark.createDataFrame(cmds, CMD_SCHEMA)
     u = spark.createDataFrame(users, "user_id string, display_language string, is_subscribed string")
     w = spark.createDataFrame(pairs, "user_id string, sku string")
     p = spark.createDataFrame([(s,) for s in skus], "sku string")
-    got = [tuple(r) for r in C.replay_command_results(c, u, w, p, params).collect()]
-    want = one_at_a_time(cmds, users, pairs, set(skus))
+    d = spark.createDataFrame([(x, "y") for x in deals] + [(x, "n") for x in skus if x not in deals],
+                              "sku string, is_deal string")
+    got = [tuple(r) for r in C.replay_command_results(c, u, w, p, d, params).collect()]
+    want = one_at_a_time(cmds, users, pairs, set(skus), set(deals))
     assert sorted(got, key=_order) == sorted(want, key=_order)
 
 
@@ -85,7 +98,7 @@ def test_made_up_log_with_a_hot_user(spark):
         cmds.append((seq * 3, uid, kind, code, rng.choice(["en", "zh", "zh-hans", None])))
     users = [("1", "en", "n"), ("2", "zh", "y"), ("5", "en", "y")]
     pairs = [("1", "P1"), ("1", "P1"), ("2", "P2"), ("4", "P3")]
-    _check(spark, cmds, users, pairs, ["P1", "P2", "P3"], Params(prefix_slices=8))
+    _check(spark, cmds, users, pairs, ["P1", "P2", "P3"], Params(prefix_slices=8), deals=["P2", "GONE"])
 
 
 def test_rejoin_and_repeats(spark):
@@ -96,11 +109,13 @@ def test_rejoin_and_repeats(spark):
             (10, "1", "/edit", "P1", "en"), (11, "1", "/lang", "", "en"), (12, "1", "/sub", "", "en"),
             (13, "2", "/sub", "", "en"), (14, "2", "/edit", "P1", "en"), (15, "2", "/edit", "P1", "en"),
             (16, "4", "/start", "", "en"), (17, "4", "/edit", "P1", "en"),
-            (18, "5", "/bye", "", "en"), (19, "5", "/start", "", "zh"), (20, "5", "/edit", "P1", "en")]
+            (18, "5", "/bye", "", "en"), (19, "5", "/start", "", "zh"), (20, "5", "/edit", "P1", "en"),
+            (21, "5", "/list", "", "en"), (22, "5", "/alert", "", "en"), (23, "5", "/edit", "P1", "en"),
+            (24, "5", "/list", "", "en"), (25, "6", "/list", "", "en"), (26, "2", "/alert", "", "en")]
     users = [("2", "zh", "n")]
     # Users 4 and 5 are not registered but have watch rows; only 5 leaves before joining.
     pairs = [("2", "P1"), ("4", "P1"), ("5", "P1")]
-    _check(spark, cmds, users, pairs, ["P1"], Params(prefix_slices=3))
+    _check(spark, cmds, users, pairs, ["P1"], Params(prefix_slices=3), deals=["P1"])
 
 
 def test_the_given_log(spark, data_root):
@@ -112,7 +127,9 @@ def test_the_given_log(spark, data_root):
         "user_id", "display_language", "is_subscribed").collect()]
     pairs = [tuple(r) for r in read_table(spark, base, "watchlists").select("user_id", "sku").collect()]
     skus = sorted({r.sku for r in read_table(spark, base, "products").select("sku").collect()})
-    _check(spark, cmds, users, pairs, skus, Params())
+    deals = D.build_deals(read_prices(spark, base), read_table(spark, base, "supermarkets"))
+    deal_skus = sorted({r.sku for r in deals.where("is_deal = 'y'").collect()})
+    _check(spark, cmds, users, pairs, skus, Params(), deals=deal_skus)
 
 
 def test_running_sums_match_brute_force(spark):
