@@ -3,6 +3,8 @@
 import os
 import random
 
+import pytest
+
 from shelfprice.operators import commands as C
 from shelfprice.operators import deals as D
 from shelfprice.operators.sequence import keyed_running_sums
@@ -118,8 +120,9 @@ def test_rejoin_and_repeats(spark):
     _check(spark, cmds, users, pairs, ["P1"], Params(prefix_slices=3), deals=["P1"])
 
 
-def test_the_given_log(spark, data_root):
-    base = os.path.join(data_root, "sf0.001")
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_the_given_log(spark, data_root, tables):
+    base = os.path.join(data_root, tables)
     scanned, _ = C.message_scan(read_table(spark, base, "messages"))
     parsed = C.parse_commands(scanned).select("seq", "uid", "command", "code", "language_code")
     cmds = [tuple(r) for r in parsed.collect()]
