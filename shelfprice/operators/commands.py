@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..settings import BOT_COMMANDS, DEFAULT, Params
+from ..settings import BOT_COMMANDS, DEFAULT, Params, checkpointed
 from .sequence import keyed_prefix_count, keyed_running_sums, order_range
 
 LINK_MARK = "/opw/product/"
@@ -302,7 +302,9 @@ def replay_command_results(cmds: DataFrame, users: DataFrame, watchlists: DataFr
     from_start = F.col("_stored").isNotNull() & (F.col("_g") == 0)
     open_seq = F.col("_o.seq")
     present = from_start | (open_seq.isNotNull() & (F.col("seq") > open_seq))
-    j = j.withColumn("_present", present)
+    # Each sliced running sum reads its input twice; checkpointing the lifetimes (to the
+    # session's checkpoint folder) keeps the later passes from re-planning and re-running them.
+    j = checkpointed(j.withColumn("_present", present))
     live = F.col("_present").cast("long")
     j = j.withColumn("_sub", _is("/sub") * live).withColumn("_lang", _is("/lang") * live)
     j = keyed_running_sums(j, ["uid", "_g"], "seq", ["_sub", "_lang"], params.prefix_slices, bounds=seqs)

@@ -71,6 +71,15 @@ def scratch_root(spark: SparkSession) -> str:
     return root
 
 
+def checkpointed(df):
+    """`df.checkpoint()` into the session's shared checkpoint folder, set from the
+    session's settings first when the SparkContext has none."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(scratch_root(df.sparkSession))
+    return df.checkpoint()
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run used, under the scratch root."""
     return os.path.join(scratch_root(spark), "shelfprice", f"{job}-{uuid.uuid4().hex[:12]}")
