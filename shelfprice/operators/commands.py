@@ -3,7 +3,8 @@
 The bot applies one command per request; here each kind of command is a job
 over every user's commands. Per-user answers come from aggregates (map-side
 combined, so a very active sender does not overload one task) joined back to
-the commands; running counts use `keyed_prefix_count`.
+the commands; running counts and sums use `keyed_prefix_count` and
+`keyed_running_sums`, which split a key's rows into time slices.
 
 User ids are compared as decimal text, as stored in the user table.
 """
