@@ -110,10 +110,14 @@ def _flip(value, times_odd, a: str, b: str):
     return F.when(times_odd, F.when(value == a, b).otherwise(a)).otherwise(value)
 
 
-def toggle_subscriptions(cmds: DataFrame, users: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """k-th /sub of a known user: stored subscription flipped k times; unknown users get 'na'."""
+def toggle_subscriptions(cmds: DataFrame, users: DataFrame, params: Params = DEFAULT,
+                         bounds: tuple[int, int] | None = None) -> DataFrame:
+    """k-th /sub of a known user: stored subscription flipped k times; unknown users get 'na'.
+
+    `bounds`, a (min, max) covering every seq, saves reading the range again.
+    """
     subs = cmds.where(F.col("command") == "/sub").select("seq", "uid")
-    k = keyed_prefix_count(subs, ["uid"], "seq", params.prefix_slices)
+    k = keyed_prefix_count(subs, ["uid"], "seq", params.prefix_slices, bounds=bounds)
     j = k.join(_users(users), "uid", "left")
     known = F.col("stored_language").isNotNull()
     status = _flip(F.col("stored_subscribed"), (F.col("k") % 2) == 1, "y", "n")
@@ -124,10 +128,11 @@ def toggle_subscriptions(cmds: DataFrame, users: DataFrame, params: Params = DEF
     )
 
 
-def toggle_languages(cmds: DataFrame, users: DataFrame, params: Params = DEFAULT) -> DataFrame:
+def toggle_languages(cmds: DataFrame, users: DataFrame, params: Params = DEFAULT,
+                     bounds: tuple[int, int] | None = None) -> DataFrame:
     """k-th /lang of a known user: stored language flipped k times; unknown users get 'na'."""
     langs = cmds.where(F.col("command") == "/lang").select("seq", "uid")
-    k = keyed_prefix_count(langs, ["uid"], "seq", params.prefix_slices)
+    k = keyed_prefix_count(langs, ["uid"], "seq", params.prefix_slices, bounds=bounds)
     j = k.join(_users(users), "uid", "left")
     known = F.col("stored_language").isNotNull()
     flipped = _flip(F.col("stored_language"), (F.col("k") % 2) == 1, "en", "zh")
@@ -141,7 +146,8 @@ def watch_pairs(watchlists: DataFrame) -> DataFrame:
 
 
 def toggle_watchlists(cmds: DataFrame, users: DataFrame, watchlists: DataFrame,
-                      products: DataFrame, params: Params = DEFAULT) -> DataFrame:
+                      products: DataFrame, params: Params = DEFAULT,
+                      bounds: tuple[int, int] | None = None) -> DataFrame:
     """Each product link flips its (user, code) pair: 'add' if absent, 'remove' if present.
 
     Unknown users get ('na', 'na', false); unknown codes (stored language, 'na', false).
@@ -153,7 +159,8 @@ def toggle_watchlists(cmds: DataFrame, users: DataFrame, watchlists: DataFrame,
     )
     known = F.col("stored_language").isNotNull()
     valid = known & F.col("_valid").isNotNull()
-    flips = keyed_prefix_count(j.where(valid), ["uid", "code"], "seq", params.prefix_slices)
+    flips = keyed_prefix_count(j.where(valid), ["uid", "code"], "seq", params.prefix_slices,
+                               bounds=bounds)
     pairs = watch_pairs(watchlists).select("uid", F.col("sku").alias("code"), F.lit(True).alias("_had"))
     flips = flips.join(pairs, ["uid", "code"], "left")
     present_before = F.coalesce(F.col("_had"), F.lit(False)) != ((F.col("k") - 1) % 2 == 1)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import alerts, commands, reports
+from ..operators.sequence import order_range
 from ..settings import DEFAULT, Params, new_run_dir
 from ..sources import sinks
 from . import inputs
@@ -106,10 +107,12 @@ def command_results(spark: SparkSession, base: str, params: Params = DEFAULT) ->
     watchlists = inputs.table(spark, base, "watchlists")
     products = inputs.table(spark, base, "products")
     extra = cmds.select("seq", "command", "first_name", "code")
+    seqs = order_range(cmds, "seq")
     reg, _ = commands.register_users(cmds, users)
-    sub = commands.toggle_subscriptions(cmds, users, params)
-    lang = commands.toggle_languages(cmds, users, params).withColumn("status", F.lit(None).cast("string"))
-    edit = commands.toggle_watchlists(cmds, users, watchlists, products, params).select(
+    sub = commands.toggle_subscriptions(cmds, users, params, bounds=seqs)
+    lang = commands.toggle_languages(cmds, users, params, bounds=seqs).withColumn(
+        "status", F.lit(None).cast("string"))
+    edit = commands.toggle_watchlists(cmds, users, watchlists, products, params, bounds=seqs).select(
         "seq", "user_id", "language", "status")
     bye = commands.remove_users(cmds, users).withColumn("status", F.lit(None).cast("string"))
     stateful = ["/start", "/sub", "/lang", "/edit", "/bye"]
