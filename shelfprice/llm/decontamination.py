@@ -43,7 +43,7 @@ def words(text: str) -> list[bytes]:
     return text.encode("utf-8", "replace").translate(WORD_BYTES).split()
 
 
-def build_index(documents: DataFrame, block_chars: int = 4_000_000) -> DataFrame:
+def build_index(documents: DataFrame, block_chars: int = 1_500_000) -> DataFrame:
     """The postings of all documents, in rows of about `block_chars` characters of text.
 
     Documents of a row share one line of word positions, with a gap after each document.
@@ -52,7 +52,7 @@ def build_index(documents: DataFrame, block_chars: int = 4_000_000) -> DataFrame
     """
 
     def build(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = Memory(xxhash.xxh3_64_intdigest, 1_000_000)
+        hashes = Memory(xxhash.xxh3_64_intdigest, 250_000)
         for part in small_batches(frames, "text", block_chars):
             texts = [words(text or "") for text in part["text"]]
             n = [len(x) for x in texts]

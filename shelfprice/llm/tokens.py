@@ -35,7 +35,7 @@ class Memory(dict):
 class TextEncoder:
     """Token ids of texts as little-endian unsigned 32-bit bytes."""
 
-    def __init__(self, path: str, most_words: int = 1_000_000):
+    def __init__(self, path: str, most_words: int = 300_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.parts = Memory(self._part, most_words)
         self.words = Memory(self._word, most_words)
