@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,10 +49,13 @@ def numbered(df: DataFrame, key: str, order: list[str], number: str, slices: int
     )
 
 
-def small_batches(frames: Iterator[pd.DataFrame], column: str, limit: int) -> Iterator[pd.DataFrame]:
-    """Cut the frames of a partition into pieces of about `limit` characters of `column`;
-    a longer text makes a piece of its own."""
-    for frame in frames:
-        sizes = frame[column].str.len().fillna(0).astype("int64").cumsum() // limit
-        for _, part in frame.groupby(sizes.to_numpy(), sort=False):
-            yield part
+def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """Cut the batches of a partition into slices of about `limit` bytes of `column`;
+    a longer text makes a slice of its own."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // limit
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+        for first, end in zip(cuts, cuts[1:]):
+            if end > first:
+                yield batch.slice(first, end - first)

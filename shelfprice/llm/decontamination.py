@@ -21,11 +21,12 @@ from itertools import accumulate
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfprice.llm.common import small_batches, staged, table
+from shelfprice.llm.common import staged, table, text_slices
 from shelfprice.llm.tokens import Memory
 
 WINDOW = 10
@@ -33,8 +34,9 @@ WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 # Bytes of words stay, ASCII capitals become small, all other bytes become spaces.
 WORD_BYTES = bytes(b if WORD.match(bytes([b])) else 32 for b in bytes(range(256)).lower())
 
-INDEX = """block string, doc_id array<long>, first array<long>, n_words array<long>,
-           terms binary, n_postings binary, positions binary"""
+ROW = pa.schema([(name, pa.list_(pa.int64())) for name in ("doc_id", "first", "n_words")]
+                + [(name, pa.binary()) for name in ("terms", "n_postings", "positions")])
+INDEX = "doc_id array<long>, first array<long>, n_words array<long>, terms binary, n_postings binary, positions binary"
 MATCHES = "block string, doc int, spans array<struct<first:long,end:long>>, items array<long>, near_items array<long>"
 
 
@@ -43,32 +45,32 @@ def words(text: str) -> list[bytes]:
     return text.encode("utf-8", "replace").translate(WORD_BYTES).split()
 
 
-def build_index(documents: DataFrame, block_chars: int = 1_500_000) -> DataFrame:
-    """The postings of all documents, in rows of about `block_chars` characters of text.
+def build_index(documents: DataFrame, block_bytes: int = 1_500_000) -> DataFrame:
+    """The postings of all documents, in rows of about `block_bytes` bytes of text.
 
     Documents of a row share one line of word positions, with a gap after each document.
     `terms` holds the 64-bit hashes of the row's words in order, `n_postings` how often each
     occurs, and `positions` their positions, term by term.
     """
 
-    def build(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = Memory(xxhash.xxh3_64_intdigest, 250_000)
-        for part in small_batches(frames, "text", block_chars):
-            texts = [words(text or "") for text in part["text"]]
+        for part in text_slices(batches, "text", block_bytes):
+            texts = [words(text or "") for text in part["text"].to_pylist()]
             n = [len(x) for x in texts]
             first = [0, *accumulate(k + 1 for k in n)][:-1]
             terms = np.concatenate([np.fromiter(map(hashes.__getitem__, x), np.uint64, len(x)) for x in texts])
             position = np.arange(len(terms)) + np.repeat(np.arange(len(n)), n)
             order = np.argsort(terms, kind="stable")
             distinct, counts = np.unique(terms[order], return_counts=True)
-            yield pd.DataFrame([{
-                "block": "", "doc_id": part["doc_id"].tolist(), "first": first, "n_words": n,
+            yield pa.RecordBatch.from_pylist([{
+                "doc_id": part["doc_id"].to_pylist(), "first": first, "n_words": n,
                 "terms": distinct.tobytes(), "n_postings": counts.astype("<u4").tobytes(),
                 "positions": position[order].astype("<u4").tobytes(),
-            }])
+            }], ROW)
 
     ids = documents.select(F.col("doc_id").cast("long"), "text")
-    blocks = ids.mapInPandas(build, INDEX).withColumn("block", F.expr("uuid()"))
+    blocks = ids.mapInArrow(build, INDEX).withColumn("block", F.expr("uuid()"))
     return staged(blocks, "word-postings")
 
 

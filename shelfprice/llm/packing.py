@@ -23,13 +23,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfprice.llm.common import numbered, staged, table
+from shelfprice.llm.common import numbered, staged, table, text_slices
 from shelfprice.llm.tokens import TextEncoder
 
 CAPACITY = 2048
+END = bytes(4)  # the id 0 that closes each document
+PIECE_COLUMNS = ["doc_id", "piece", "start", "length", "ids_crc32"]
+PIECE_TYPES = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -38,18 +42,20 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY)
     length and a checksum of its ids. A document's ids end with a 0, so that an empty or
     null text still makes one piece."""
 
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder.shared(tokenizer)
-        for frame in frames:
-            rows = []
-            for doc, text in zip(frame["doc_id"], frame["text"]):
-                ids = encoder.encode(text or "") + b"\0\0\0\0"
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at:at + 4 * capacity]
+        for batch in text_slices(batches, "text", 6_000_000):
+            ids, ends = encoder.encode(batch["text"])
+            rows, begin = [], 0
+            for doc, end in zip(batch["doc_id"].to_pylist(), ends.tolist()):
+                own = ids[begin:end].tobytes() + END
+                for piece, at in enumerate(range(0, len(own), 4 * capacity)):
+                    part = own[at:at + 4 * capacity]
                     rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+                begin = end
+            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), PIECE_TYPES)], PIECE_COLUMNS)
 
-    return documents.select("doc_id", "text").mapInPandas(cut, PIECES)
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 
 
 def best_patterns(price: np.ndarray, capacity: int, wanted: np.ndarray) -> list[Counter]:
@@ -176,8 +182,7 @@ def place(pieces: DataFrame, groups: list[tuple[list[int], int]]) -> DataFrame:
             yield frame
 
     ranked = numbered(pieces, "length", ["doc_id", "piece", "ids_crc32"], "_rank")
-    columns = ["doc_id", "piece", "start", "length", "ids_crc32", "_rank"]
-    return ranked.select(*columns).mapInPandas(assign, f"{PIECES}, sequence_id long, offset long")
+    return ranked.select(*PIECE_COLUMNS, "_rank").mapInPandas(assign, f"{PIECES}, sequence_id long, offset long")
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
