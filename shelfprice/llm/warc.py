@@ -168,7 +168,7 @@ def read_archive(manifest: DataFrame) -> DataFrame:
         frame = pd.DataFrame(rows, columns=[column.split()[0] for column in RECORDS.split(", ")])
         return frame.astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    return manifest.select("path").repartition("path").mapInPandas(read, RECORDS)
+    return manifest.select("path").repartition(max(1, manifest.count())).mapInPandas(read, RECORDS)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
