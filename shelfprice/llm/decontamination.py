@@ -206,6 +206,13 @@ def contamination(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW
     )
 
 
+def keep_clean(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """`documents` without those that hold an exact match of benchmark text; the columns stay as they are.
+    Rows that share a doc_id with such a document go with it."""
+    found = contamination(documents, benchmark).where("n_hit > 0").select(F.col("doc_id").alias("_id")).distinct()
+    return documents.join(staged(found, "contaminated-ids"), F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+
+
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark leakage of every document, with the items found as one checksum."""
     found = contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
