@@ -127,7 +127,10 @@ def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = text_columns.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
     cutoffs = safe_cutoffs(staged(measured(labelled).drop("text"), "labelled-counts"), labels)
     whole = documents.select(F.struct("*").alias("row"), "doc_id", "lang", "text")
-    return measured(whole).where(~rejected(cutoffs)).select("row.*")
+    # Spark would copy the counting expressions into a filter and evaluate them once per use; it
+    # does not move a filter below a column like _place.
+    judged = measured(whole).withColumn("_gone", rejected(cutoffs)).withColumn("_place", F.monotonically_increasing_id())
+    return judged.where("not _gone and _place >= 0").select("row.*")
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
