@@ -146,11 +146,14 @@ def compared(fragments: DataFrame) -> DataFrame:
             anchor, content = frame["anchor"].to_numpy(), frame["content"].to_numpy()
             new_anchor = np.append(True, anchor[1:] != anchor[:-1])
             earliest = new_anchor | np.append(True, content[1:] != content[:-1])
+            first = np.maximum.accumulate(np.where(earliest, np.arange(len(earliest)), 0))
+            doc, at = frame["doc"].to_numpy(), frame["at"].to_numpy()
+            itself = ~earliest & (doc == doc[first]) & (at == at[first])  # from a repeated row
             group = np.cumsum(new_anchor) - 1
             varied = np.bincount(group, earliest) > 1
             returned = known and others
             varied[0] |= returned
-            keep = ~earliest | varied[group]
+            keep = ~itself & (~earliest | varied[group])
             keep[0] &= not returned
             yield frame.assign(open=earliest)[keep][["doc", "at", "anchor", "open"]]
             last = int(np.flatnonzero(earliest)[-1])
