@@ -13,7 +13,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ..settings import DEFAULT, Params
-from .sizing import checked_broadcast
 
 DEAL_COLUMNS = [
     "sku", "supermarket", "promotion_en", "promotion_zh", "original_price", "unit_price",
@@ -41,7 +40,7 @@ def sku_stats(prices: DataFrame) -> DataFrame:
 def latest_prices(prices: DataFrame, stores: DataFrame) -> DataFrame:
     """Rows on the global latest date with the store's preference (null for unknown stores)."""
     latest = prices.select(F.max("effective_date")).scalar()
-    ranks = checked_broadcast(stores.select("supermarket", "preference"))
+    ranks = stores.select("supermarket", "preference")
     return (
         prices.where(F.col("effective_date") == latest)
         .join(ranks, "supermarket", "left")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ..functions.dates import day_label, iso_week, iso_weekday, iso_year, version_date
 from ..functions.money import one_decimal
 from ..settings import DEFAULT, Params
-from .sizing import checked_broadcast
 
 
 def snapshot_dates(snapshots: DataFrame, params: Params = DEFAULT) -> DataFrame:
@@ -42,7 +41,7 @@ def card_days(dates: DataFrame, rules: DataFrame) -> DataFrame:
     ahead = dates.select("date", F.explode(F.sequence(F.lit(0), horizon)).alias("k"))
     ahead = ahead.withColumn("dom", F.dayofmonth(F.date_add(d, F.col("k"))))
     days = rules.select("supermarket", F.col("day_of_month").alias("dom")).distinct()
-    hits = ahead.join(checked_broadcast(days), "dom")
+    hits = ahead.join(days, "dom")
     return hits.groupBy("date", "supermarket").agg(F.min("k").cast("int").alias("days_until"))
 
 
@@ -162,7 +161,7 @@ def watchlist_digests(view: DataFrame, users: DataFrame, templates: DataFrame) -
         F.col("language").alias("display_language"), F.col("template").alias("fallback")
     ).dropDuplicates(["display_language"])
     j = users.select("user_id", "display_language").join(per_user, "user_id", "left").join(
-        checked_broadcast(empty), "display_language", "left"
+        empty, "display_language", "left"
     )
     body = F.concat(F.lit("🛒 🛒 🛒 🛒 🛒\n\n"),
                     F.array_join(F.transform("items", lambda i: i["line"]), "\n"))
@@ -184,10 +183,10 @@ def price_trends(series: DataFrame, deals: DataFrame, products: DataFrame) -> Da
 
 def command_replies(results: DataFrame, templates: DataFrame) -> DataFrame:
     """Reply text per command result: exact (command, language, status) template, then the
-    template of that command and language without status, then the 'na' fallback.
+    template of that command and language without status, then, for senders who are not
+    registered, the 'na' fallback. Commands answered by a digest have no template and no reply here.
 
     `results` holds seq, user_id, command, language, status, first_name and code.
-    Templates are a small fixed table and are broadcast once their size is checked.
     """
     t = templates.dropDuplicates(["command", "language", "status"])
     exact = t.where(F.col("status").isNotNull()).select(
@@ -196,10 +195,10 @@ def command_replies(results: DataFrame, templates: DataFrame) -> DataFrame:
         "command", "language", F.col("template").alias("t_loose"))
     fallback = t.where(F.col("language") == "na").select(F.min("template")).scalar()
     j = (
-        results.join(checked_broadcast(exact), ["command", "language", "status"], "left")
-        .join(checked_broadcast(loose), ["command", "language"], "left")
+        results.join(exact, ["command", "language", "status"], "left")
+        .join(loose, ["command", "language"], "left")
     )
-    text = F.coalesce(F.col("t_exact"), F.col("t_loose"), fallback)
+    text = F.coalesce(F.col("t_exact"), F.col("t_loose"), F.when(F.col("language") == "na", fallback))
     text = F.replace(text, F.lit("{name}"), F.coalesce(F.col("first_name"), F.lit("")))
     text = F.replace(text, F.lit("{code}"), F.coalesce(F.col("code"), F.lit("")))
     return j.select("seq", "user_id", "command", "language", "status", text.alias("reply"))

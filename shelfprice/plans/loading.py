@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import utc_date, ymd_text
 from ..operators import deals, ingest, planning, promotions, quality
-from ..operators.sizing import checked_broadcast
 from ..settings import DEFAULT, Params, new_run_dir
 from ..sources import sinks, store
-from ..sources.tables import ITEM_COLUMNS, PRICE_COLUMNS, spread
+from ..sources.tables import ITEM_COLUMNS, PRICE_COLUMNS
 from . import inputs
 
 
@@ -150,6 +149,7 @@ def run_daily_load(spark: SparkSession, base: str, as_of: date, root: str | None
     """
     root = root or new_run_dir(spark, "store")
     bootstrap(spark, base, root)
+    finished = _finished(spark, root, as_of)  # then this is a new run with a plan and input of its own
     plan = saved_plan(spark, base, root, as_of, params)
     plan_rows = plan.collect()
     loads = [r for r in plan_rows if r.action == "load"]
@@ -166,14 +166,14 @@ def run_daily_load(spark: SparkSession, base: str, as_of: date, root: str | None
 
     versions = sorted({r.version for r in loads})
     source = snapshots if snapshots is not None else inputs.table(spark, base, "snapshots")
-    records = spread(ingest.planned_records(source.where(F.col("version").isin(versions)), plan))
+    records = ingest.planned_records(source.where(F.col("version").isin(versions)), plan)
     raw_path = os.path.join(store.path(root, "raw"), f"as_of={as_of.isoformat()}")
-    if not store.exists(spark, os.path.join(raw_path, "_SUCCESS")):
+    if finished or not store.exists(spark, os.path.join(raw_path, "_SUCCESS")):
         sinks.write_parquet(ingest.raw_price_rows(records), raw_path)
     raw = spark.read.parquet(raw_path)
 
     stores = spark.read.parquet(store.path(root, "supermarkets"))
-    known = checked_broadcast(stores.select("supermarket"))
+    known = stores.select("supermarket")
     load_time = datetime.now(timezone.utc).replace(tzinfo=None)
     priced = promotions.price_promotions(ingest.clean_prices(raw), params.min_price_ratio)
     priced_path = os.path.join(store.path(root, "priced"), f"as_of={as_of.isoformat()}")

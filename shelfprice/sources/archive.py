@@ -49,12 +49,12 @@ def read_manifests(spark: SparkSession, paths: list[str]) -> DataFrame:
 def read_snapshots(spark: SparkSession, folder: str, versions: list[str] | None = None) -> DataFrame:
     """Product records of `<folder>/<version>.json` files, with version and landed_at.
 
-    Only the named versions' files are opened when `versions` is given. A file is
+    Only the named versions' files are opened when `versions` is given, and a missing one is
+    an error. A file is
     one JSON array, which is not splittable; callers repartition large files.
     """
     if versions is not None:
         paths = [os.path.join(folder, f"{v}.json") for v in versions]
-        paths = [p for p in paths if os.path.exists(p)] if "://" not in folder else paths
         if not paths:
             return spark.createDataFrame([], SNAPSHOT_RECORD).select(
                 F.lit(None).cast("string").alias("version"), F.lit(None).cast("timestamp").alias("landed_at"),

@@ -16,14 +16,9 @@ ITEM_COLUMNS = ["sku", "department_en", "department_zh", "category_en", "categor
                 "subcategory_en", "subcategory_zh", "brand_en", "brand_zh", "name_en", "name_zh"]
 
 
-def table_path(base: str, name: str) -> str:
-    single = os.path.join(base, f"{name}.parquet")
-    return single if os.path.exists(single) or "://" in base else os.path.join(base, name)
-
-
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table `name` from `base` (a `<name>.parquet` file or folder)."""
-    return spark.read.parquet(table_path(base, name))
+    return spark.read.parquet(os.path.join(base, f"{name}.parquet"))
 
 
 def typed_prices(history: DataFrame) -> DataFrame:
@@ -41,13 +36,3 @@ def typed_prices(history: DataFrame) -> DataFrame:
 
 def read_prices(spark: SparkSession, base: str) -> DataFrame:
     return typed_prices(read_table(spark, base, "price_history"))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin repartition when a scan yields fewer partitions than the session has cores.
-
-    A large table already splits into many row groups and is returned as is; a
-    table stored as one row group would otherwise run every per-row step in one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

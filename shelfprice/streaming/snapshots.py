@@ -1,8 +1,8 @@
 """Snapshot files loaded as they land, once each.
 
 Landed records are first appended to a staging table partitioned by version
-(each micro-batch overwrites only its own versions, so a replayed batch is
-harmless). A version file can land before the archive lists it or before the
+and batch (a micro-batch overwrites only its own part, so a replayed batch is
+harmless, and a version can come in several files). A version file can land before the archive lists it or before the
 run that expects it, and the file source never offers a file twice; staging
 keeps the records until a run plans them. After staging, the daily load runs
 for the day after the newest landing, on the store root kept across batches:
@@ -11,12 +11,12 @@ it slides the 90-day history and rebuilds deals, or logs an omission.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import utc_date
+from ..functions.dates import utc_date, version_date
 from ..settings import DEFAULT, Params
 from ..sources import store
 
@@ -29,11 +29,20 @@ def apply_batch(batch: DataFrame, batch_id: int, base: str, root: str, params: P
     newest = batch.agg(F.max(utc_date(F.col("landed_at"))).alias("d")).first()["d"]
     if newest is None:
         return
-    (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("version").parquet(staged))
+    # A version may come in several files, so each batch has its own part of it.
+    (batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("version", "batch").parquet(staged))
     landed = spark.read.parquet(staged)
-    run_daily_load(spark, base, newest + timedelta(days=1), root=root, params=params,
-                   snapshots=landed)
+    parts = landed.groupBy("version").agg(F.count_distinct("batch").alias("parts"), F.max("batch").alias("batch"))
+    continued = parts.where((F.col("parts") > 1) & (F.col("batch") == batch_id)).select(
+        F.date_sub(version_date(F.col("version")), params.publish_lag_days).alias("d"))
+    again = [r.d for r in continued.collect()]  # days whose files go on in this batch
+    now = lambda: int(datetime.now(timezone.utc).replace(tzinfo=None).timestamp() * 1e6)
+    store.record_date_events(spark, root, again, "drop", now())
+    result = run_daily_load(spark, base, newest + timedelta(days=1), root=root, params=params,
+                            snapshots=landed.drop("batch"))
+    loaded = {r.effective_date for r in result.plan_rows}
+    store.record_date_events(spark, root, [d for d in again if d not in loaded], "restore", now())
 
 
 def run_snapshot_stream(spark: SparkSession, landing: str, base: str, root: str, schema,

@@ -47,3 +47,18 @@ def test_late_and_repeated_updates_match_the_batch_replay(spark, tmp_path):
     assert got_users == want_users
     assert got_watch == want_watch
     assert os.path.isdir(os.path.join(root, "checkpoint"))
+
+
+def test_a_replayed_batch_changes_nothing(spark, tmp_path):
+    # A made-up log of one user in two batches.
+    root = str(tmp_path / "state")
+    users0 = spark.createDataFrame([], "user_id string, display_language string, is_subscribed string")
+    watch0 = spark.createDataFrame([], "user_id string, sku string")
+    products = spark.createDataFrame([("P01",)], "sku string")
+    batches = [_rows([(1, 7, "/start", "en"), (2, 7, LINK, "en")]), _rows([(3, 7, "/sub", "en")])]
+    seen = []
+    for number in (0, 1, 1):
+        S.apply_batch(spark.createDataFrame(batches[number], MESSAGE_SCHEMA), number, root, users0, watch0, products)
+        seen.append([tuple(r) for r in S.current_users(spark, root, users0).collect()])
+    assert seen[1] != seen[0] and seen[2] == seen[1]
+    assert S.current_watchlists(spark, root, watch0).count() == 1
