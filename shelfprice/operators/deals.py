@@ -107,3 +107,22 @@ def store_deal_share(deals: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("best_skus"),
         F.count_if(F.col("is_deal") == "y").alias("deal_skus"),
     ).withColumn("deal_share", F.col("deal_skus") / F.col("best_skus"))
+
+
+def price_drops(prices: DataFrame) -> DataFrame:
+    """SKUs whose cheapest unit price fell from the previous stored date to the latest one.
+
+    A unit price of 0 stands for a missing price and does not count. With a single stored date
+    there is no previous price, and the result is empty.
+    """
+    date = F.col("effective_date")
+    latest = prices.select(F.max(date)).scalar()
+    previous = prices.where(date < latest).select(F.max(date)).scalar()
+    cheapest = (
+        prices.where((date >= previous) & (F.col("unit_price") > 0) & F.col("sku").isNotNull())
+        .groupBy("sku").agg(
+            F.min(F.when(date == latest, F.col("unit_price"))).alias("price"),
+            F.min(F.when(date < latest, F.col("unit_price"))).alias("previous_price"))
+    )
+    drop = (F.col("previous_price") - F.col("price")).cast("decimal(18,4)")
+    return cheapest.withColumn("price_drop", drop).where(F.col("price_drop") > 0)

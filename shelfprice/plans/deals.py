@@ -62,3 +62,8 @@ def price_labels(spark: SparkSession, base: str, params: Params = DEFAULT) -> Da
 def store_deal_share(spark: SparkSession, base: str, params: Params = DEFAULT) -> DataFrame:
     """Per store, the SKUs it wins on the latest date and how many of them are deals."""
     return deals.store_deal_share(inputs.stored_deals(spark, base, params))
+
+
+def price_drops(spark: SparkSession, base: str) -> DataFrame:
+    """What became cheaper since the previous stored date, and by how much?"""
+    return deals.price_drops(inputs.prices(spark, base))

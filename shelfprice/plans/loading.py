@@ -205,7 +205,7 @@ def run_daily_load(spark: SparkSession, base: str, as_of: date, root: str | None
     history = live_prices(spark, root)
     sinks.write_parquet(deals.build_deals(history, stores, params), store.path(root, "deals"))
     _mark_finished(spark, root, as_of)
-    result.metrics = {"raw_path": raw_path, "priced_path": priced_path, "new_items_path": new_path}
+    result.metrics = {"raw_path": raw_path, "new_items_path": new_path}
     return result
 
 
@@ -227,7 +227,7 @@ def daily_load(spark: SparkSession, base: str, as_of: date | None = None,
 
 def run_metrics(spark: SparkSession, base: str, as_of: date | None = None,
                 params: Params = DEFAULT) -> DataFrame:
-    """One row of counts for the daily run on `as_of`."""
+    """One row of counts for the daily run on `as_of`; new prices are those stored, not set aside."""
     from ..operators import alerts
 
     as_of = inputs.run_date(spark, base, as_of)
@@ -239,17 +239,20 @@ def run_metrics(spark: SparkSession, base: str, as_of: date | None = None,
     if not versions:
         return one.select(F.lit(as_of).alias("as_of"), *[F.lit(0).cast("long").alias(c) for c in (
             "raw_items", "raw_prices", "new_items", "new_prices", "repriced", "recipients")])
-    priced = spark.read.parquet(m["priced_path"])
+    loaded = [r.effective_date for r in result.plan_rows if r.action == "load"]
+    stored = live_prices(spark, result.root).where(F.col("effective_date").isin(loaded))
     deals_now = spark.read.parquet(result.deals_path)
     recipients = alerts.alert_recipients(inputs.users(spark, base), inputs.table(spark, base, "watchlists"),
                                          deals_now)
+    if as_of.isoweekday() in params.quiet_weekdays:  # nobody is alerted
+        recipients = recipients.limit(0)
     return one.select(
         F.lit(as_of).alias("as_of"),
         records.select(F.count(F.lit(1))).scalar().alias("raw_items"),
         spark.read.parquet(m["raw_path"]).select(F.count(F.lit(1))).scalar().alias("raw_prices"),
         spark.read.parquet(m["new_items_path"]).select(F.count(F.lit(1))).scalar().alias("new_items"),
-        priced.select(F.count(F.lit(1))).scalar().alias("new_prices"),
-        priced.select(F.count_if(F.col("unit_price") != F.col("original_price"))).scalar().alias("repriced"),
+        stored.select(F.count(F.lit(1))).scalar().alias("new_prices"),
+        stored.select(F.count_if(F.col("unit_price") != F.col("original_price"))).scalar().alias("repriced"),
         recipients.select(F.count(F.lit(1))).scalar().alias("recipients"),
     )
 

@@ -1,13 +1,15 @@
+import json
 import os
 import uuid
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfprice.plans import loading
+from shelfprice.sources.archive import read_snapshots
 
-from .builders import price_table_set
+from .builders import SNAPSHOT_SCHEMA, price_table_set, record, version_of, write
 
 AS_OF = date(2025, 6, 22)
 def D(m, d):
@@ -80,3 +82,38 @@ def test_retry_reuses_saved_plan(spark, tmp_path):
     first = loading.saved_plan(spark, base, root, AS_OF, loading.DEFAULT).collect()
     second = loading.saved_plan(spark, base, root, AS_OF, loading.DEFAULT).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, second))
+
+
+def test_landed_json_files_load_like_the_table(spark, tmp_path):
+    base = str(tmp_path / "tables")
+    price_table_set(spark, base, [D(6, 18), D(6, 19), D(6, 20)], [D(6, 18)])
+    files = tmp_path / "files"
+    files.mkdir()
+    versions = [version_of(D(6, 19)), version_of(D(6, 20))]
+    for row in spark.read.parquet(os.path.join(base, "snapshots.parquet")).collect():
+        fields = {k: v for k, v in row.asDict(recursive=True).items() if k not in ("version", "landed_at")}
+        (files / f"{row.version}.json").write_text(json.dumps([fields]))
+    roots = str(tmp_path / "from-table"), str(tmp_path / "from-files")
+    loading.run_daily_load(spark, base, AS_OF, root=roots[0])
+    loading.run_daily_load(spark, base, AS_OF, root=roots[1], snapshots=read_snapshots(spark, str(files), versions))
+    stored = [sorted(map(tuple, loading.live_prices(spark, root).drop("created_at").collect())) for root in roots]
+    assert len(stored[0]) == 3 and stored[0] == stored[1]
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        read_snapshots(spark, str(files), [*versions, "20250630-0930"])
+
+
+@pytest.mark.parametrize("as_of,recipients", [(AS_OF, 1), (D(6, 20), 0)])  # a Sunday and a Friday
+def test_metrics_count_stored_prices_and_no_alerts_on_quiet_days(spark, tmp_path, as_of, recipients):
+    base = str(tmp_path / "tables")
+    loaded = date.fromordinal(as_of.toordinal() - 2)
+    stored = [date.fromordinal(loaded.toordinal() - days) for days in range(1, 9)]
+    fetched = datetime(as_of.year, as_of.month, as_of.day, 2)
+    price_table_set(spark, base, [*stored, loaded], stored, fetched)
+    prices = [{"supermarketCode": "WELLCOME", "price": "$1.00"}, {"supermarketCode": "NOWHERE", "price": "$1.00"}]
+    write(spark, base, "snapshots", [record(version_of(loaded), "p01", prices)], SNAPSHOT_SCHEMA)
+    write(spark, base, "chat_users", [("7", "en", "y", fetched)],
+          "user_id string, display_language string, is_subscribed string, created_at timestamp")
+    write(spark, base, "watchlists", [("7", "P01", fetched)], "user_id string, sku string, created_at timestamp")
+    got = loading.run_metrics(spark, base, as_of).first()
+    assert (got.raw_items, got.raw_prices, got.new_items, got.new_prices, got.repriced) == (1, 2, 0, 1, 0)
+    assert got.recipients == recipients
