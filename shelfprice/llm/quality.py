@@ -2,16 +2,17 @@
 
 Each rule rejects documents whose share of something (signs, repeated words and so on) is
 above a cutoff. A cutoff is only used if labelled good documents prove it safe: an exact
-binomial bound on its false rejections must hold separately for every language, corrected
-for the number of cutoffs tried. Of the safe cutoffs the strictest applies; a rule without
-one, for instance in a language with few labels, rejects nothing.
+binomial bound on its false rejections must hold separately for every language with enough
+labels. All other languages share cutoffs, for which the bound must hold on the languages with
+the fewest labels taken together. Of the safe cutoffs the strictest applies; a rule without
+one rejects nothing.
 
 Everything is built from Spark SQL functions, so no text leaves the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfprice.llm.common import staged, table
@@ -68,45 +69,64 @@ def base_failed() -> Column:
 
 
 def safe_cutoffs(counts: DataFrame, labels: DataFrame, false_rejections: float = FALSE_REJECTIONS,
-                 risk: float = RISK) -> dict[str, dict[str, float]]:
-    """The strictest safe cutoff of each rule by language.
+                 risk: float = RISK) -> dict[str | None, dict[str, float]]:
+    """The strictest safe cutoff of each rule by language; those under None are for all other languages.
 
     `counts` is a measured table with doc_id and lang, `labels` has doc_id and quality (1: good).
     A cutoff is safe if, were the true share of good documents above it as large as allowed, as
-    few as were seen would have a probability of at most `risk`, divided by the cutoffs tried.
+    few as were seen would have a probability of at most `risk`, divided by the rules and groups of
+    languages. The cutoffs of a rule need no further division: they are tested from lenient to
+    strict up to the first that fails, and as stricter ones reject more, all after it fail too.
+
+    A language has cutoffs of its own if its labels could prove one safe. The others are taken
+    together, with the next larger languages as long as their labels are too few for a proof.
     """
     good = counts.where(~base_failed()).join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id")
     above = [F.count_if(F.expr(rule) > cutoff).alias(f"{name}_{i}") for name, rule in RULES.items() for i, cutoff in enumerate(CUTOFFS)]
-    seen = good.groupBy(F.coalesce("lang", F.lit("")).alias("lang")).agg(F.count("*").alias("n"), *above)
+    seen = staged(good.groupBy(F.coalesce("lang", F.lit("")).alias("lang")).agg(F.count("*").alias("n"), *above), "label-counts")
+    share = false_rejections / len(RULES)
+    enough = lambda n, groups: (1 - share) ** n <= risk / len(RULES) / groups
+    sizes = sorted(((row["n"], row["lang"]) for row in seen.select("n", "lang").collect()), reverse=True)  # a row per language
+    own = [lang for i, (n, lang) in enumerate(sizes) if enough(n, i + 2)]
+    groups = len(own) + 1
+    together, total = [], 0
+    for n, lang in reversed(sizes):
+        if lang in own and enough(total, groups):
+            break
+        together.append(lang)
+        total += n
+    grouped = seen.where(F.col("lang").isin(own)).unionByName(
+        seen.where(F.col("lang").isin(together)).withColumn("lang", F.lit(None).cast("string")))
     tried = F.explode(F.array(*[
         F.struct(F.lit(name).alias("rule"), F.lit(cutoff).alias("cutoff"), F.col(f"{name}_{i}").alias("k"))
         for name in RULES for i, cutoff in enumerate(CUTOFFS)]))
-    share = false_rejections / len(RULES)
     # The binomial probability of at most k of n: with each term, the sum so far is kept relative to it.
     tail = F.expr(f"""aggregate(sequence(0L, k), struct(0D as log_term, 0D as total), (a, j) -> if(j = 0,
         struct(n * ln(1 - {share}D) as log_term, 1D as total),
         struct(a.log_term + ln((n - j + 1) / j * {share / (1 - share)}D) as log_term,
                a.total / ((n - j + 1) / j * {share / (1 - share)}D) + 1 as total)), a -> a.total * exp(a.log_term))""")
-    n_cutoffs = F.count("*").over(Window.partitionBy())
     safe = (
-        seen.select("lang", "n", tried.alias("t")).select("lang", "n", "t.*")
-        .withColumn("allowed", risk / n_cutoffs)
-        .where(F.col("k") < share * F.col("n")).where(tail <= F.col("allowed"))
+        grouped.select("lang", "n", tried.alias("t")).groupBy("lang", "t.rule", "t.cutoff")
+        .agg(F.sum("n").alias("n"), F.sum("t.k").alias("k"))
+        .where(F.col("k") < share * F.col("n")).where(tail <= risk / len(RULES) / groups)
         .groupBy("lang", "rule").agg(F.min("cutoff").alias("cutoff"))
     )
-    cutoffs: dict[str, dict[str, float]] = {}
+    cutoffs: dict[str | None, dict[str, float]] = {lang: {} for lang in own}
     for row in safe.collect():  # at most one row per language and rule
         cutoffs.setdefault(row["lang"], {})[row["rule"]] = row["cutoff"]
     return cutoffs
 
 
-def rejected(cutoffs: dict[str, dict[str, float]]) -> Column:
+def rejected(cutoffs: dict[str | None, dict[str, float]]) -> Column:
     """Whether a measured document fails the base rules or exceeds a cutoff of its language."""
     failed = base_failed()
-    for lang, of in sorted(cutoffs.items()):
+    language = F.coalesce("lang", F.lit(""))
+    own = sorted(lang for lang in cutoffs if lang is not None)
+    for lang, of in cutoffs.items():
+        applies = ~language.isin(own) if lang is None else language == lang
         beyond = [F.expr(RULES[rule]) > cutoff for rule, cutoff in sorted(of.items())]
         for exceeds in beyond:
-            failed = failed | ((F.coalesce("lang", F.lit("")) == lang) & exceeds)
+            failed = failed | (applies & exceeds)
     return failed
 
 

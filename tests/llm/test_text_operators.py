@@ -134,6 +134,17 @@ def test_quality_counts_and_safe_cutoffs(spark, documents):
     assert quality.keep_good(documents, labels.limit(0)).columns == documents.columns
 
 
+def test_languages_with_few_labels_have_cutoffs(spark):
+    # Good documents without signs, and one bad document of each language that is half signs.
+    langs = [lang for lang, n in {"en": 3000, "fr": 500, "es": 300, "it": 1}.items() for _ in range(n)]
+    rows = [(i, lang, 0) for i, lang in enumerate(langs)] + [(9000 + i, lang, 250) for i, lang in enumerate(["en", "fr", "es", "it", None])]
+    counts = spark.createDataFrame(rows, "doc_id long, lang string, n_symbols long").selectExpr(
+        "*", "100L as n_words", "500L as word_chars", "0L as n_exclamations", "0L as n_dup_lines", "0L as n_repeat_words")
+    cutoffs = quality.safe_cutoffs(counts, spark.range(len(langs)).selectExpr("id as doc_id", "1 as quality"))
+    assert set(cutoffs) == {"en", "fr", None}
+    assert {r["doc_id"] for r in counts.where(quality.rejected(cutoffs)).collect()} == set(range(9000, 9005))
+
+
 def test_packing_places_every_piece_once(spark, documents):
     rows = packing.pack_documents(documents, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), capacity=128).collect()
     sequences = {}
