@@ -85,8 +85,11 @@ def freshness_gate(outstanding: DataFrame, as_of: date, params: Params = DEFAULT
 
 
 def load_plan(listings: DataFrame, prices: DataFrame, as_of: date,
-              params: Params = DEFAULT) -> DataFrame:
-    """(effective_date, version, action): 'load' rows pass the gate; 'expire' rows never depend on it."""
+              params: Params = DEFAULT, grown: list[str] | None = None) -> DataFrame:
+    """(effective_date, version, action): 'load' rows pass the gate; 'expire' rows never depend on it.
+
+    Stored dates whose version is in `grown` are loaded again, whatever the gate says.
+    """
     deduped = dedupe_versions(window_versions(listings, as_of, params))
     loaded = loaded_dates(prices)
     outstanding = outstanding_dates(deduped, loaded)
@@ -96,6 +99,9 @@ def load_plan(listings: DataFrame, prices: DataFrame, as_of: date,
     loads = outstanding.where(fresh).select(
         "effective_date", "version", F.lit("load").alias("action")
     )
+    if grown:
+        again = deduped.where(F.col("version").isin(grown)).join(loaded, "effective_date", "left_semi")
+        loads = loads.unionByName(again.select("effective_date", "version", F.lit("load").alias("action")))
     expires = expired_dates(loaded, deduped).select(
         "effective_date", F.lit(None).cast("string").alias("version"), F.lit("expire").alias("action")
     )

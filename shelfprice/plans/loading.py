@@ -124,24 +124,26 @@ def _mark_finished(spark: SparkSession, root: str, as_of: date) -> None:
     ).write.mode("append").parquet(store.path(root, "runs"))
 
 
-def saved_plan(spark: SparkSession, base: str, root: str, as_of: date, params: Params) -> DataFrame:
+def saved_plan(spark: SparkSession, base: str, root: str, as_of: date, params: Params,
+               grown: list[str] | None = None) -> DataFrame:
     """The run's plan: reused when an unfinished run saved one, else computed and saved first."""
     p = os.path.join(store.path(root, "plans"), f"as_of={as_of.isoformat()}")
     if store.exists(spark, p) and not _finished(spark, root, as_of):
         return spark.read.parquet(p)
     plan = planning.load_plan(inputs.table(spark, base, "version_listings"), live_prices(spark, root),
-                              as_of, params)
+                              as_of, params, grown)
     sinks.write_parquet(plan, p)
     return spark.read.parquet(p)
 
 
 def run_daily_load(spark: SparkSession, base: str, as_of: date, root: str | None = None,
                    params: Params = DEFAULT, unknown_stores: str = "quarantine",
-                   snapshots: DataFrame | None = None) -> LoadResult:
+                   snapshots: DataFrame | None = None, grown: list[str] | None = None) -> LoadResult:
     """Apply the daily load for `as_of` to the store under `root` (a new one by default).
 
     Snapshot records come from `snapshots` when given (such as files landed by a
-    stream), else from the `snapshots` table under `base`.
+    stream), else from the `snapshots` table under `base`. Versions in `grown` have
+    more records than when they were loaded; their dates are loaded again.
 
     `unknown_stores` is 'stop' to fail before any write when a priced row names a
     store missing from the store table, or 'quarantine' to set such rows aside
@@ -150,7 +152,7 @@ def run_daily_load(spark: SparkSession, base: str, as_of: date, root: str | None
     root = root or new_run_dir(spark, "store")
     bootstrap(spark, base, root)
     finished = _finished(spark, root, as_of)  # then this is a new run with a plan and input of its own
-    plan = saved_plan(spark, base, root, as_of, params)
+    plan = saved_plan(spark, base, root, as_of, params, grown)
     plan_rows = plan.collect()
     loads = [r for r in plan_rows if r.action == "load"]
     expires = [r.effective_date for r in plan_rows if r.action == "expire"]

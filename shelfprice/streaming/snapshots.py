@@ -6,17 +6,18 @@ harmless, and a version can come in several files). A version file can land befo
 run that expects it, and the file source never offers a file twice; staging
 keeps the records until a run plans them. After staging, the daily load runs
 for the day after the newest landing, on the store root kept across batches:
-it slides the 90-day history and rebuilds deals, or logs an omission.
+it slides the 90-day history and rebuilds deals, or logs an omission. A date whose
+version goes on in a later file is loaded again from all files of the version.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import utc_date, version_date
+from ..functions.dates import utc_date
 from ..settings import DEFAULT, Params
 from ..sources import store
 
@@ -26,23 +27,21 @@ def apply_batch(batch: DataFrame, batch_id: int, base: str, root: str, params: P
 
     spark = batch.sparkSession
     staged = store.path(root, "landed")
-    newest = batch.agg(F.max(utc_date(F.col("landed_at"))).alias("d")).first()["d"]
-    if newest is None:
+    if batch.isEmpty():
         return
     # A version may come in several files, so each batch has its own part of it.
     (batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("version", "batch").parquet(staged))
     landed = spark.read.parquet(staged)
-    parts = landed.groupBy("version").agg(F.count_distinct("batch").alias("parts"), F.max("batch").alias("batch"))
-    continued = parts.where((F.col("parts") > 1) & (F.col("batch") == batch_id)).select(
-        F.date_sub(version_date(F.col("version")), params.publish_lag_days).alias("d"))
-    again = [r.d for r in continued.collect()]  # days whose files go on in this batch
-    now = lambda: int(datetime.now(timezone.utc).replace(tzinfo=None).timestamp() * 1e6)
-    store.record_date_events(spark, root, again, "drop", now())
-    result = run_daily_load(spark, base, newest + timedelta(days=1), root=root, params=params,
-                            snapshots=landed.drop("batch"))
-    loaded = {r.effective_date for r in result.plan_rows}
-    store.record_date_events(spark, root, [d for d in again if d not in loaded], "restore", now())
+    versions = landed.groupBy("version").agg(  # a few rows per day
+        F.count_distinct("batch").alias("parts"), F.max("batch").alias("batch"),
+        F.max(utc_date(F.col("landed_at"))).alias("newest")).collect()
+    newest = max((v.newest for v in versions if v.newest), default=None)
+    if newest is None:
+        return
+    grown = [v.version for v in versions if v.parts > 1 and v.batch == batch_id]
+    run_daily_load(spark, base, newest + timedelta(days=1), root=root, params=params,
+                   snapshots=landed.drop("batch"), grown=grown)
 
 
 def run_snapshot_stream(spark: SparkSession, landing: str, base: str, root: str, schema,

@@ -1,11 +1,13 @@
 import os
 import time
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from shelfprice.operators import commands as C
+from shelfprice.plans import loading
 from shelfprice.streaming import commands as S
+from shelfprice.streaming import snapshots
 
-from .builders import MESSAGE_SCHEMA
+from .builders import MESSAGE_SCHEMA, SNAPSHOT_SCHEMA, price_table_set, record, version_of
 
 LINK = "https://example.org/opw/product/P01"
 
@@ -62,3 +64,17 @@ def test_a_replayed_batch_changes_nothing(spark, tmp_path):
         seen.append([tuple(r) for r in S.current_users(spark, root, users0).collect()])
     assert seen[1] != seen[0] and seen[2] == seen[1]
     assert S.current_watchlists(spark, root, watch0).count() == 1
+
+
+def test_a_second_file_after_the_next_days_load_is_stored(spark, tmp_path):
+    base, root = str(tmp_path / "tables"), str(tmp_path / "store")
+    first, second = date(2025, 6, 19), date(2025, 6, 20)
+    price_table_set(spark, base, [first, second], [], datetime(2025, 6, 20))
+    prices = [{"supermarketCode": "WELLCOME", "price": "$10.00"}]
+    landings = [(first, "p01", 20), (second, "p01", 21), (first, "p02", 21)]
+    for number, (day, code, landed) in enumerate([*landings, landings[-1]]):  # the last batch is replayed
+        version, _, *fields = record(version_of(day), code, prices)
+        batch = spark.createDataFrame([(version, datetime(2025, 6, landed, 12), *fields)], SNAPSHOT_SCHEMA)
+        snapshots.apply_batch(batch, min(number, 2), base, root, loading.DEFAULT)
+    stored = loading.live_prices(spark, root).select("effective_date", "sku").collect()
+    assert sorted(map(tuple, stored)) == [(first, "P01"), (first, "P02"), (second, "P01")]
