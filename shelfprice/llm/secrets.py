@@ -1,6 +1,7 @@
 """Search for leaked keys and tokens, with a random forest that removes false findings.
 
-Candidates are long runs of letters and digits. People's verdicts on earlier findings train a
+Candidates are long runs of letters and digits, and whatever is assigned to a name like
+"password" or "api_key". People's verdicts on earlier findings train a
 forest on how a candidate looks, how much of it is dictionary words, the path of its document
 and the words around it. Everything is built from Spark SQL functions and Spark's own learner.
 """
@@ -16,7 +17,15 @@ from pyspark.sql import functions as F
 
 from shelfprice.llm.common import staged
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"  # with a digit
+RUN = r"[A-Za-z0-9+/_-]{16,}+={0,2}"
+CODE = rf"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9]){RUN}"  # with a digit, so not made of words only
+KEY_NAME = "(?i:pass|pwd|secret|token|key|credential|auth)[A-Za-z0-9_-]{0,20}"
+# The short lookbehinds come first, as they rule out most places at little cost.
+ASSIGNED = (
+    r"""(?<=[:=>\s"'`])(?<=[:=]>?\s{0,3}["'`]?)(?![:=>])"""
+    rf"""(?<={KEY_NAME}["'`]?\s{{0,3}}[:=]{{1,2}}>?\s{{0,3}}["'`]?)"""
+    r"""(?:(?<=["'`])[^\s"'`]{4,}+|[^\s"'`,;&<>(){}\[\]]{4,}+)""")
+CANDIDATE = rf"{ASSIGNED}|(?<![A-Za-z0-9+/_-])(?=[+/_-]*+[A-Za-z0-9]){RUN}"
 CHANGES = "(?<=[0-9])(?=[^0-9])|(?<=[^0-9])(?=[0-9])|(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[a-z])"
 WORD = "[A-Z]?[a-z]{3,}|[A-Z]{4,}"
 NEARBY = 80  # characters on each side in which neighbouring words are looked for
@@ -26,8 +35,8 @@ NUMBERS = ["length", "changes", "distinct", "dictionary"]
 
 
 def dictionary(documents: DataFrame) -> DataFrame:
-    """(word): the lower-case words that are common in the texts outside of candidates."""
-    prose = F.regexp_replace("text", CANDIDATE, " ")
+    """(word): the lower-case words that are common in the texts outside of long runs with digits."""
+    prose = F.regexp_replace("text", CODE, " ")
     words = documents.select(F.explode_outer(F.regexp_extract_all(prose, F.lit(WORD), F.lit(0))).alias("word"))
     counts = staged(words.where("word is not null").groupBy(F.lower("word").alias("word")).count(), "word-counts")
     total = counts.agg(F.sum("count")).first()[0] or 0
@@ -48,7 +57,8 @@ def candidates(documents: DataFrame, path: str = "source") -> DataFrame:
         .withColumn("values", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)))
         .select("doc_id", "path", "row", F.explode_outer(F.expr(f"""transform(values, (value, i) -> struct(
             i as at, value, length(between[i]) as gap,
-            right(between[i], {NEARBY}) as before, left(between[i + 1], {NEARBY}) as after))""")).alias("c"))
+            right(right(coalesce(get(values, i - 1), ''), {NEARBY}) || right(between[i], {NEARBY}), {NEARBY}) as before,
+            left(left(between[i + 1], {NEARBY}) || left(coalesce(get(values, i + 1), ''), {NEARBY}), {NEARBY}) as after))""")).alias("c"))
         .where("c is not null").select("doc_id", "path", "row", "c.*")
     )
     found = staged(found, "secret-candidates")
