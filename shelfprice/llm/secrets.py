@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, UnivariateFeatureSelector, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +31,8 @@ WORD = "[A-Z]?[a-z]{3,}|[A-Z]{4,}"
 NEARBY = 80  # characters on each side in which neighbouring words are looked for
 RARE = 1e-6  # a dictionary word makes up at least this share of all words, so there are at most a million
 MOST_VERDICTS = 200_000  # the forest learns from about this many verdicts at most
+MOST_WORDS = 2**14  # the most common neighbouring words and path parts, of which the forest sees
+TELLING_WORDS = 64  # those that differ most between secrets and other findings
 NUMBERS = ["length", "changes", "distinct", "dictionary"]
 
 
@@ -98,7 +100,9 @@ def fit(found: DataFrame, verdicts: DataFrame) -> PipelineModel | None:
     share = min(1.0, MOST_VERDICTS / count)
     sample = labelled.where(F.pmod(F.xxhash64("doc_id", "start"), F.lit(1_000_000)) < share * 1_000_000)
     return Pipeline(stages=[
-        HashingTF(numFeatures=64, binary=True, inputCol="near", outputCol="near_features"),
+        CountVectorizer(vocabSize=MOST_WORDS, binary=True, inputCol="near", outputCol="all_near"),
+        UnivariateFeatureSelector(featuresCol="all_near", labelCol="label", outputCol="near_features")
+        .setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(TELLING_WORDS),
         VectorAssembler(inputCols=[*NUMBERS, "near_features"], outputCol="features"),
         RandomForestClassifier(numTrees=50, maxDepth=8, seed=1),
     ]).fit(sample)
