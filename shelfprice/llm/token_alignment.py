@@ -12,6 +12,7 @@ all tasks; the others, which few texts have, are joined.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from bisect import bisect_left
@@ -22,19 +23,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from shelfprice.llm.common import staged, table, text_slices
 
 COMMON_PAIRS = 1_000_000  # most pairs that are sent to all tasks, 17 bytes each
 MOST_UNITS = 400_000  # remembered by a task
-IRREGULAR = re.compile(r"(?:\A|\s) | \Z").search
+UNITS_AT_ONCE = 500
+# A space that starts a unit: it follows something visible and is not the end.
 SPLIT = re.compile(r"(?<=\S) (?!\Z)").split
-
-
-def units_of(text: str) -> list[str]:
-    """`text` cut at single spaces; with a space before each unit, they join to a space and the text."""
-    return SPLIT(text) if IRREGULAR(text) else text.split(" ")
+# Where a byte-level tokenizer cuts a text before it joins letters.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def letter_bytes() -> dict[str, int]:
@@ -45,21 +44,40 @@ def letter_bytes() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
 
 
+def byte_level_encoding(path: str) -> Encoding:
+    """The byte-level BPE tokenizer of a JSON file, without special tokens.
+
+    Its merges must be in the order of their ids, as in all files of this kind that were trained at once.
+    """
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError(f"the merges of {path} are not in the order of their ids")
+    byte = letter_bytes()
+    ranks = {bytes(map(byte.__getitem__, token)): i for token, i in model["vocab"].items() if len(token) == 1 or i <= merged[-1]}
+    return Encoding(path, pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+
+
 def common_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
     """The places in the sorted lists `a` and `b` of the numbers that are in both."""
     if len(a) > len(b):
         return common_ends(b, a)[::-1]
     in_a, in_b, low, size = [], [], 0, len(b)
     for place, end in enumerate(a):
-        step = 1
-        while low + step < size and b[low + step] < end:
-            step *= 2
-        low = bisect_left(b, end, low + step // 2, min(low + step + 1, size))
         if low == size:
             break
+        if b[low] < end:
+            step = 1
+            while low + step < size and b[low + step] < end:
+                step *= 2
+            low = bisect_left(b, end, low + step // 2, min(low + step, size))
+            if low == size:
+                break
         if b[low] == end:
             in_a.append(place)
             in_b.append(low)
+            low += 1
     return in_a, in_b
 
 
@@ -71,15 +89,17 @@ class Aligner:
     """
 
     def __init__(self, path_a: str, path_b: str):
-        self.tokenizer = Tokenizer.from_file(path_a)
-        self.tokenizer.encode_special_tokens = True
+        self.encoding = byte_level_encoding(path_a)
         self.pieces = SentencePieceProcessor(model_file=path_b)
-        byte = letter_bytes()
-        vocabulary = sorted(self.tokenizer.get_vocab().items(), key=lambda item: item[1])
-        self.bytes_a = [bytes(byte.get(letter, 0x3F) for letter in token) for token, _ in vocabulary]
+        self.bytes_a = [b""] * self.encoding.n_vocab
+        for token in self.encoding.token_byte_values():
+            self.bytes_a[self.encoding.encode_single_token(token)] = token
         self.bytes_b = [self._piece(i) for i in range(self.pieces.vocab_size())]
         self.sizes_a = np.fromiter(map(len, self.bytes_a), np.int64)
         self.sizes_b = np.fromiter(map(len, self.bytes_b), np.int64)
+        # Each id as it is written in a group: inside and at the end of its side.
+        self.names = [f"{i}{sign}" for side, end in ((self.bytes_a, "|"), (self.bytes_b, ";")) for i in range(len(side)) for sign in (",", end)]
+        self.lengths = np.fromiter(map(len, self.names), np.int64)
         self.forget()
 
     def _piece(self, i: int) -> bytes:
@@ -91,65 +111,79 @@ class Aligner:
         self.place: dict[str, int] = {}
         self.text: list[str] = []
         self.a = self.b = self.groups = self.pair = self.owner = np.zeros(0, np.int64)
-        self.whole = np.zeros(0, bool)
+        self.whole = self.open = np.zeros(0, bool)
 
     def learn(self, units: list[str]) -> None:
         """Encode and align units that are not known yet."""
         # Those that end in a space character could run into the next one.
-        joined = [u for u in units if u[-1:].strip()]
-        for run in [joined] * bool(joined) + [[u] for u in units if not u[-1:].strip()]:
-            text = " ".join(run)
-            a = np.array(self.tokenizer.encode(" " + text, add_special_tokens=False).ids, np.int64)
-            b = np.array(self.pieces.encode(text), np.int64)
-            data = (" " + text).encode()
-            if not data == b"".join(map(self.bytes_a.__getitem__, a)) == b"".join(map(self.bytes_b.__getitem__, b)):
-                if len(run) > 1:  # find out which
-                    self.learn(run[:len(run) // 2])
-                    self.learn(run[len(run) // 2:])
-                    continue
-                self._add(run, *[np.zeros(1, np.int64)] * 3, np.zeros(1, bool), [""], *[np.zeros(0, np.int64)] * 2)
-                continue
-            self._align(run, a, b)
+        apart = [u for u in units if not u or u[-1].isspace()]
+        if apart:
+            gone = set(apart)
+            units = [u for u in units if u not in gone]
+        for run in [units] * bool(units) + [[u] for u in apart]:
+            self._learn(run)
+
+    def _learn(self, run: list[str]) -> None:
+        text = " " + " ".join(run)
+        a = self.encoding.encode_ordinary(text)
+        b = [i for ids in self.pieces.encode([" ".join(run[i:i + UNITS_AT_ONCE]) for i in range(0, len(run), UNITS_AT_ONCE)], num_threads=1) for i in ids]
+        if text.encode() == b"".join(map(self.bytes_a.__getitem__, a)) == b"".join(map(self.bytes_b.__getitem__, b)):
+            self._align(run, np.array(a, np.int64), np.array(b, np.int64))
+        elif len(run) > 1:  # find out which is changed
+            self._learn(run[:len(run) // 2])
+            self._learn(run[len(run) // 2:])
+        else:
+            self._add(run, *[np.zeros(1, np.int64)] * 3, False, [""], *[np.zeros(0, np.int64)] * 2)
 
     def _align(self, units: list[str], a: np.ndarray, b: np.ndarray) -> None:
         ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
-        ends = np.cumsum(np.fromiter((len(u.encode()) + 1 for u in units), np.int64, len(units)))
-        in_a, in_b = common_ends(ends_a.tolist(), ends_b.tolist())
-        unit_groups = np.searchsorted(ends_a[in_a], ends, "right")
-        names_a, names_b = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        texts, at_a, at_b = [], 0, 0
-        for to_a, to_b in zip(in_a, in_b):
-            texts.append(f"{','.join(names_a[at_a:to_a + 1])}|{','.join(names_b[at_b:to_b + 1])}")
-            at_a, at_b = to_a + 1, to_b + 1
+        ends = np.cumsum(np.fromiter(map(len, map(str.encode, units)), np.int64, len(units)) + 1)
+        in_a, in_b = map(np.array, common_ends(ends_a.tolist(), ends_b.tolist()))
+        # The tokens by group, those of the first tokenizer before those of the second.
+        last_a, last_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        last_a[in_a] = last_b[in_b] = 1
+        group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
+        names = np.empty(len(a) + len(b), np.int64)
+        names[np.arange(len(a)) + np.append(0, in_b + 1)[group_a]] = 2 * a + last_a
+        names[np.arange(len(b)) + (in_a + 1)[group_b]] = 2 * (len(self.bytes_a) + b) + last_b
+        written = "".join(map(self.names.__getitem__, names.tolist()))
+        count = lambda marks: np.searchsorted(marks, ends, "right")
+        upto_a, upto_b = count(ends_a), count(ends_b)
+        written_to = np.cumsum(self.lengths[names])[upto_a + upto_b - 1].tolist()
         # A token overlaps those between the ranks of its start and its end in the other list.
         first = np.searchsorted(ends_b, ends_a - self.sizes_a[a], "right")
         often = np.searchsorted(ends_b, ends_a, "left") - first + 1
         link_a = np.repeat(np.arange(len(a)), often)
         link_b = np.arange(often.sum()) - np.repeat(np.cumsum(often) - often, often) + first[link_a]
-        count = lambda marks: np.diff(np.searchsorted(marks, ends, "right"), prepend=0)
-        self._add(units, count(ends_a), count(ends_b), np.diff(unit_groups, prepend=0), np.ones(len(units), bool),
-                  [";".join(texts[x:y]) for x, y in zip([0, *unit_groups.tolist()], unit_groups.tolist())],
-                  (a[link_a] << 32) + b[link_b], np.searchsorted(ends, ends_a[link_a]))
+        self._add(units, np.diff(upto_a, prepend=0), np.diff(upto_b, prepend=0), np.diff(count(ends_a[in_a]), prepend=0), True,
+                  [written[x:y - 1] for x, y in zip([0, *written_to], written_to)],
+                  (a[link_a] << 32) + b[link_b], np.repeat(np.arange(len(units)), np.diff(upto_a, prepend=0))[link_a])
 
     def _add(self, units, a, b, groups, whole, texts, pair, owner) -> None:
         known = len(self.text)
         self.place.update(zip(units, range(known, known + len(units))))
         self.text += texts
         self.a, self.b, self.groups = np.append(self.a, a), np.append(self.b, b), np.append(self.groups, groups)
-        self.whole = np.append(self.whole, whole)
+        self.whole = np.append(self.whole, np.full(len(units), whole))
+        self.open = np.append(self.open, np.full(len(units), not units[0] or units[0][-1].isspace()))
         self.pair, self.owner = np.append(self.pair, pair), np.append(self.owner, owner + known)
 
+    def _units(self, split: list[list[str]]) -> np.ndarray:
+        units = [unit for of_text in split for unit in of_text]
+        self.learn([u for u in dict.fromkeys(units) if u not in self.place])
+        return np.fromiter(map(self.place.__getitem__, units), np.int64, len(units))
+
     def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The rows of all units of the texts, and the text that each belongs to. Texts that a tokenizer
         does not keep whole have no units."""
-        units, sizes = [], []
-        for text in texts:
-            found = units_of(text) if text else []
-            units += found
-            sizes.append(len(found))
-        self.learn([u for u in dict.fromkeys(units) if u not in self.place])
-        unit = np.fromiter(map(self.place.__getitem__, units), np.int64, len(units))
-        text = np.repeat(np.arange(len(texts)), sizes)
+        split = [text.split(" ") if text else [] for text in texts]
+        sizes = np.fromiter(map(len, split), np.int64, len(split))
+        unit, text = self._units(split), np.repeat(np.arange(len(texts)), sizes)
+        if self.open[unit].any():  # some spaces do not start a unit
+            for i in np.unique(text[self.open[unit]]):
+                split[i] = SPLIT(texts[i])
+            sizes = np.fromiter(map(len, split), np.int64, len(split))
+            unit, text = self._units(split), np.repeat(np.arange(len(texts)), sizes)
         whole = np.bincount(text, ~self.whole[unit], len(texts)) == 0
         return unit[whole[text]], text[whole[text]]
 
