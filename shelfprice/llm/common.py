@@ -49,6 +49,38 @@ def numbered(df: DataFrame, key: str, order: list[str], number: str, slices: int
     )
 
 
+SIEVE_WORDS = 1 << 18  # of 64 bits, so a sieve never has more than 4 MB
+
+
+def sifted(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split `rows` into those whose `key` may be in `keys` and those whose is not.
+
+    All tasks get the bits that the hashes of `keys` set, so only the first part, with a few rows too many,
+    has to be shuffled for a join. The more keys there are, the more rows are in it; it never misses one.
+    """
+    def marked(df: DataFrame) -> DataFrame:
+        place = F.xxhash64(key)
+        return df.withColumn("_word", F.pmod(F.shiftright(place, 6), F.lit(SIEVE_WORDS))).withColumn(
+            "_bit", F.expr(f"shiftleft(1L, cast(pmod(xxhash64({key}), 64) as int))"))
+
+    sieve = staged(marked(keys.select(key)).groupBy("_word").agg(F.bit_or("_bit").alias("_bits")), "sieve")
+    inside = F.coalesce(F.col("_bits").bitwiseAND(F.col("_bit")) != 0, F.lit(False))
+    found = marked(rows).join(F.broadcast(sieve), "_word", "left")
+    return tuple(found.where(part).drop("_word", "_bit", "_bits") for part in (inside, ~inside))
+
+
+def numbered_documents(documents: DataFrame) -> DataFrame:
+    """Each row of `documents` as `document`, with all its columns, and a number `row` of its own."""
+    return staged(documents.select(F.struct("*").alias("document")).withColumn("row", F.monotonically_increasing_id()), "documents")
+
+
+def without(numbered: DataFrame, gone: DataFrame) -> DataFrame:
+    """The documents of `numbered` whose row is not in `gone`; only texts that may go are shuffled."""
+    gone = staged(gone.select("row"), "removed-documents")
+    doubtful, kept = sifted(numbered, gone, "row")
+    return kept.unionByName(doubtful.join(gone.hint("merge"), "row", "left_anti")).select("document.*")
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
     """Cut the batches of a partition into slices of about `limit` bytes of `column`;
     a longer text makes a slice of its own."""

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfprice.llm.common import staged, table, text_slices
+from shelfprice.llm.common import numbered_documents, staged, table, text_slices, without
 from shelfprice.llm.tokens import Memory
 
 WINDOW = 10
@@ -207,10 +207,11 @@ def contamination(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW
 
 
 def keep_clean(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """`documents` without those that hold an exact match of benchmark text; the columns stay as they are.
-    Rows that share a doc_id with such a document go with it."""
-    found = contamination(documents, benchmark).where("n_hit > 0").select(F.col("doc_id").alias("_id")).distinct()
-    return documents.join(staged(found, "contaminated-ids"), F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    """`documents` without those that hold an exact match of benchmark text. Each row is judged by its own
+    text; all columns stay as they are, whatever their names."""
+    numbered = numbered_documents(documents)
+    found = contamination(numbered.select(F.col("row").alias("doc_id"), "document.text"), benchmark)
+    return without(numbered, found.where("n_hit > 0").select(F.col("doc_id").alias("row")))
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:

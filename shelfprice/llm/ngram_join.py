@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfprice.llm.common import staged, table, text_slices
+from shelfprice.llm.common import sifted, staged, table, text_slices
 from shelfprice.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -226,8 +226,9 @@ def similar_documents(documents: DataFrame, words: int = SHINGLE_WORDS, percent:
             yield pa.RecordBatch.from_arrays(
                 [*rows.columns, pa.array(fragment[start].astype(np.int64)), grams], [*rows.schema.names, "fragment", "grams"])
 
+    clustered, _ = sifted(texts.drop("doc_id"), placed, "row")
     segments = (
-        texts.drop("doc_id").join(placed, "row")
+        clustered.join(placed.hint("merge"), "row")
         .select("cluster", "blocks", "part", "id", placed["n"], "copies", "fragments", "text")
         .mapInArrow(cut, "cluster long, blocks long, part long, id long, n long, copies long, fragment long, grams binary")
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))

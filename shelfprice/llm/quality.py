@@ -79,7 +79,9 @@ def safe_cutoffs(counts: DataFrame, labels: DataFrame, false_rejections: float =
     strict up to the first that fails, and as stricter ones reject more, all after it fail too.
 
     A language has cutoffs of its own if its labels could prove one safe. The others are taken
-    together, with the next larger languages as long as their labels are too few for a proof.
+    together, with the next larger languages as long as their labels are too few for a proof. As the proof
+    says little about each of them, a shared cutoff does not hold for a language whose documents, labelled
+    or not, are above it far more often than those of the others.
     """
     good = counts.where(~base_failed()).join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id")
     above = [F.count_if(F.expr(rule) > cutoff).alias(f"{name}_{i}") for name, rule in RULES.items() for i, cutoff in enumerate(CUTOFFS)]
@@ -114,6 +116,21 @@ def safe_cutoffs(counts: DataFrame, labels: DataFrame, false_rejections: float =
     cutoffs: dict[str | None, dict[str, float]] = {lang: {} for lang in own}
     for row in safe.collect():  # at most one row per language and rule
         cutoffs.setdefault(row["lang"], {})[row["rule"]] = row["cutoff"]
+    shared = cutoffs.get(None)
+    if not shared:
+        return cutoffs
+    language = F.coalesce("lang", F.lit(""))
+    above = counts.where(~base_failed() & ~language.isin(own)).groupBy(language.alias("lang")).agg(
+        F.count("*").alias("n"), *[F.count_if(F.expr(RULES[rule]) > cutoff).alias(rule) for rule, cutoff in shared.items()]).collect()
+    for row in above:  # a row per language
+        fits = {}
+        for rule, cutoff in shared.items():
+            others = sum(r[rule] for r in above) - row[rule]
+            expected = row["n"] * (false_rejections + 2 * others / max(sum(r["n"] for r in above) - row["n"], 1))
+            if row[rule] <= expected + 4 * expected**0.5 + 3:
+                fits[rule] = cutoff
+        if fits != shared:
+            cutoffs[row["lang"]] = fits
     return cutoffs
 
 
@@ -143,14 +160,9 @@ def judge(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """`documents` without those that the rules reject; the columns stay as they are."""
-    text_columns = documents.select("doc_id", "lang", "text")
-    labelled = text_columns.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
-    cutoffs = safe_cutoffs(staged(measured(labelled).drop("text"), "labelled-counts"), labels)
     whole = documents.select(F.struct("*").alias("row"), "doc_id", "lang", "text")
-    # Spark would copy the counting expressions into a filter and evaluate them once per use; it
-    # does not move a filter below a column like _place.
-    judged = measured(whole).withColumn("_gone", rejected(cutoffs)).withColumn("_place", F.monotonically_increasing_id())
-    return judged.where("not _gone and _place >= 0").select("row.*")
+    judged = staged(measured(whole).drop("text"), "measured-documents")
+    return judged.where(~rejected(safe_cutoffs(judged, labels))).select("row.*")
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:

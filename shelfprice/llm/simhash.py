@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfprice.llm.common import staged, table, text_slices
+from shelfprice.llm.common import numbered_documents, staged, table, text_slices, without
 from shelfprice.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -150,10 +150,17 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
 
 
 def keep_first(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """`documents` with one document of each near-duplicate group: the one with the smallest doc_id."""
-    groups = near_duplicate_groups(documents, shingle_words, max_bits)
-    first = staged(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first")).distinct(), "kept-ids")
-    return documents.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi").dropDuplicates(["doc_id", "text"])
+    """`documents` with one document of each near-duplicate group: that with the smallest doc_id.
+
+    Of repeated rows one stays, and a document without doc_id only if no other of its group has one. All
+    columns stay as they are, whatever their names.
+    """
+    numbered = numbered_documents(documents)
+    groups = near_duplicate_groups(numbered.select(F.col("row").alias("doc_id"), "document.text"), shingle_words, max_bits)
+    members = staged(groups.select(F.col("doc_id").alias("row"), "component_id").join(numbered.select("row", "document.doc_id"), "row"), "group-members")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = members.groupBy("component_id").agg(F.min(order).alias("first")).select("first.row")
+    return without(numbered, members.join(staged(first, "kept-documents"), "row", "left_anti"))
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

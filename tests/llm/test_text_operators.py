@@ -179,3 +179,23 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
         warc.read_archive(warc.write_archive(pages, f"{tmp_path}/none")),
     ):
         assert result.count() == 0
+
+
+def test_shared_cutoffs_spare_a_language_that_is_unlike_the_others(spark):
+    # French is labelled, Thai has one label; every Thai document has many signs.
+    rows = [(i, "fr", 0) for i in range(900)] + [(1000 + i, "th", 100) for i in range(101)] + [(2000, "fr", 250)]
+    counts = spark.createDataFrame(rows, "doc_id long, lang string, n_symbols long").selectExpr(
+        "*", "100L as n_words", "500L as word_chars", "0L as n_exclamations", "0L as n_dup_lines", "0L as n_repeat_words")
+    cutoffs = quality.safe_cutoffs(counts, spark.range(900).selectExpr("id as doc_id", "1 as quality").union(spark.sql("select 1000L, 1")))
+    assert {r["doc_id"] for r in counts.where(quality.rejected(cutoffs)).collect()} == {2000}
+
+
+def test_filters_judge_each_row_whatever_its_id_and_columns(spark):
+    texts = [sentence(1), sentence(1), sentence(2), sentence(3) + " " + sentence(4), None, ""]
+    rows = [(None, text, 1, 2, 3, 4) for text in texts] + [(7, texts[0], 1, 2, 3, 4), (7, texts[0], 1, 2, 3, 4), (8, texts[2], 1, 2, 3, 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id int, _first int, row int, document int")
+    kept = simhash.keep_first(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept.collect()) == sorted([(7, texts[0]), (8, texts[2]), (0, texts[3]), (0, "")])
+    clean = decontamination.keep_clean(docs, spark.createDataFrame([(1, sentence(4))], "item_id long, text string"))
+    assert clean.columns == docs.columns and clean.count() == len(rows) - 1
