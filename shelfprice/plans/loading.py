@@ -1,27 +1,31 @@
 """Daily load jobs: planning, ingest, history upkeep, deals and omissions.
 
 `run_daily_load` keeps its tables under one root folder (see `sources.store`).
-It saves the plan before writing anything, so a retried run finishes the same
-plan; every later write is idempotent (new catalog items are computed against
-the catalog as it is, date partitions are replaced, deals are overwritten).
+Each run is journaled (see `sources.journal`): its plan, priced rows and new items are saved
+before any table changes, and every later write can be repeated, so a run that stopped
+after any write is completed by its retry, or by the next run, which finishes it first.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import utc_date, ymd_text
 from ..operators import deals, ingest, planning, promotions, quality
 from ..settings import DEFAULT, Params, new_run_dir
-from ..sources import sinks, store
-from ..sources.tables import ITEM_COLUMNS, PRICE_COLUMNS
+from ..sources import journal, sinks, store
+from ..sources.tables import ITEM_COLUMNS, PRICE_COLUMNS, table_path
 from . import inputs
 
+Snapshots = DataFrame | Callable[[list[str]], DataFrame]  # records, or what gives those of some versions
+
 
 class UnknownStoreError(RuntimeError):
     """Priced rows name a store missing from the store table; nothing was written."""
@@ -32,7 +36,6 @@ class LoadResult:
     root: str
     as_of: date
     plan_rows: list
-    prices_path: str
     deals_path: str
     products_path: str
     metrics: dict = field(default_factory=dict)
@@ -90,12 +93,9 @@ def known_skus(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- stored tables
 
 def bootstrap(spark: SparkSession, base: str, root: str) -> None:
-    """Copy the given tables into the store layout (once per root)."""
-    if store.exists(spark, store.path(root, "prices")):
+    """Start the store from the given tables (once per root). The price history stays where it is."""
+    if store.exists(spark, os.path.join(store.path(root, "base"), "_SUCCESS")):
         return
-    now = datetime.now(timezone.utc).replace(tzinfo=None)
-    history = quality.conform_price_history(inputs.table(spark, base, "price_history"), now)
-    store.write_history(history, root)
     products = inputs.table(spark, base, "products").select(*ITEM_COLUMNS, "created_at")
     sinks.write_parquet(products, store.path(root, "products"))
     stores = quality.seed_stores(inputs.table(spark, base, "supermarkets"))
@@ -105,109 +105,112 @@ def bootstrap(spark: SparkSession, base: str, root: str) -> None:
         spark.createDataFrame([], "run_date date"),
     )
     sinks.write_parquet(omissions, store.path(root, "omissions"))
+    store.extend_history(spark, root, table_path(base, "price_history"), datetime.now(timezone.utc).replace(tzinfo=None))
 
 
 def live_prices(spark: SparkSession, root: str) -> DataFrame:
     return store.read_history(spark, root).select(*PRICE_COLUMNS)
 
 
-def _finished(spark: SparkSession, root: str, as_of: date) -> bool:
-    p = store.path(root, "runs")
-    if not store.exists(spark, p):
-        return False
-    return spark.read.parquet(p).where(F.col("as_of") == F.lit(as_of)).limit(1).count() > 0
-
-
-def _mark_finished(spark: SparkSession, root: str, as_of: date) -> None:
-    spark.createDataFrame([(as_of,)], "as_of date").withColumn(
-        "finished_at", F.current_timestamp()
-    ).write.mode("append").parquet(store.path(root, "runs"))
+def _planned(spark: SparkSession, listings: DataFrame, root: str, run: journal.Run, params: Params,
+             grown: list[str] | None) -> DataFrame:
+    return journal.step(spark, root, run, "plan", lambda: planning.load_plan(
+        listings, live_prices(spark, root), run.as_of, params, grown))
 
 
 def saved_plan(spark: SparkSession, base: str, root: str, as_of: date, params: Params,
                grown: list[str] | None = None) -> DataFrame:
-    """The run's plan: reused when an unfinished run saved one, else computed and saved first."""
-    p = os.path.join(store.path(root, "plans"), f"as_of={as_of.isoformat()}")
-    if store.exists(spark, p) and not _finished(spark, root, as_of):
-        return spark.read.parquet(p)
-    plan = planning.load_plan(inputs.table(spark, base, "version_listings"), live_prices(spark, root),
-                              as_of, params, grown)
-    sinks.write_parquet(plan, p)
-    return spark.read.parquet(p)
+    """The plan of the unfinished run of `as_of`, or of a new one; saved before it is used."""
+    listings = inputs.table(spark, base, "version_listings")
+    return _planned(spark, listings, root, journal.begin(spark, root, as_of), params, grown)
 
 
 def run_daily_load(spark: SparkSession, base: str, as_of: date, root: str | None = None,
                    params: Params = DEFAULT, unknown_stores: str = "quarantine",
-                   snapshots: DataFrame | None = None, grown: list[str] | None = None) -> LoadResult:
+                   snapshots: Snapshots | None = None, grown: list[str] | None = None,
+                   listings: DataFrame | None = None, request: str | None = None) -> LoadResult:
     """Apply the daily load for `as_of` to the store under `root` (a new one by default).
 
-    Snapshot records come from `snapshots` when given (such as files landed by a
-    stream), else from the `snapshots` table under `base`. Versions in `grown` have
-    more records than when they were loaded; their dates are loaded again.
+    Snapshot records come from `snapshots` when given (such as files landed by a stream, or a
+    function of the planned versions), else from the `snapshots` table under `base`; archive
+    listings likewise. Versions in `grown` have more records than when they were loaded; their
+    dates are loaded again. A `request` that was answered before is not loaded again.
 
-    `unknown_stores` is 'stop' to fail before any write when a priced row names a
-    store missing from the store table, or 'quarantine' to set such rows aside
-    under quarantine/ and load the rest.
+    Runs that were stopped are completed first. `unknown_stores` is 'stop' to fail before any write
+    when a priced row names a store missing from the store table, or 'quarantine' to set such
+    rows aside and load the rest.
     """
     root = root or new_run_dir(spark, "store")
     bootstrap(spark, base, root)
-    finished = _finished(spark, root, as_of)  # then this is a new run with a plan and input of its own
-    plan = saved_plan(spark, base, root, as_of, params, grown)
+    if listings is None:
+        listings = inputs.table(spark, base, "version_listings")
+    if snapshots is None:
+        snapshots = inputs.table(spark, base, "snapshots")
+    for stopped in journal.runs(spark, root):
+        if not stopped.finished and (stopped.as_of, stopped.request) != (as_of, request):
+            _apply(spark, root, stopped, listings, snapshots, params, unknown_stores, None)
+    run = journal.begin(spark, root, as_of, request)
+    return _apply(spark, root, run, listings, snapshots, params, unknown_stores, grown)
+
+
+def _apply(spark: SparkSession, root: str, run: journal.Run, listings: DataFrame, snapshots: Snapshots,
+           params: Params, unknown_stores: str, grown: list[str] | None) -> LoadResult:
+    """Do what is left of `run`."""
+    def step(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return journal.step(spark, root, run, name, build)
+
+    plan = _planned(spark, listings, root, run, params, grown)
     plan_rows = plan.collect()
     loads = [r for r in plan_rows if r.action == "load"]
     expires = [r.effective_date for r in plan_rows if r.action == "expire"]
-    result = LoadResult(root, as_of, plan_rows, store.path(root, "prices"), store.path(root, "deals"),
-                        store.path(root, "products"))
+    folder = os.path.join(store.path(root, "runs"), str(run.number))
+    result = LoadResult(root, run.as_of, plan_rows, store.path(root, "deals"), store.path(root, "products"),
+                        {"raw_path": f"{folder}/raw", "new_items_path": f"{folder}/new_items"})
+    if run.finished:
+        return result
     if not loads:
+        # A stream has several runs a day; a day that loaded something is no omission.
+        loaded = run.request and any(r.loaded for r in journal.runs(spark, root) if r.as_of == run.as_of)
         omissions = spark.read.parquet(store.path(root, "omissions"))
-        if omissions.where(F.col("omission_date") == F.lit(as_of)).limit(1).count() == 0:
-            spark.createDataFrame([(as_of,)], "omission_date date").write.mode("append").parquet(
+        if not loaded and omissions.where(F.col("omission_date") == F.lit(run.as_of)).isEmpty():
+            spark.createDataFrame([(run.as_of,)], "omission_date date").write.mode("append").parquet(
                 store.path(root, "omissions"))
-        _mark_finished(spark, root, as_of)
+        journal.finish(spark, root, run)
         return result
 
     versions = sorted({r.version for r in loads})
-    source = snapshots if snapshots is not None else inputs.table(spark, base, "snapshots")
-    records = ingest.planned_records(source.where(F.col("version").isin(versions)), plan)
-    raw_path = os.path.join(store.path(root, "raw"), f"as_of={as_of.isoformat()}")
-    if finished or not store.exists(spark, os.path.join(raw_path, "_SUCCESS")):
-        sinks.write_parquet(ingest.raw_price_rows(records), raw_path)
-    raw = spark.read.parquet(raw_path)
+
+    def records() -> DataFrame:
+        source = snapshots(versions) if callable(snapshots) else snapshots
+        return ingest.planned_records(source.where(F.col("version").isin(versions)), plan)
 
     stores = spark.read.parquet(store.path(root, "supermarkets"))
     known = stores.select("supermarket")
-    load_time = datetime.now(timezone.utc).replace(tzinfo=None)
-    priced = promotions.price_promotions(ingest.clean_prices(raw), params.min_price_ratio)
-    priced_path = os.path.join(store.path(root, "priced"), f"as_of={as_of.isoformat()}")
-    sinks.write_parquet(priced, priced_path)
-    priced = spark.read.parquet(priced_path)
-    unknown = priced.join(known, "supermarket", "left_anti")
-    if unknown_stores == "stop":
-        if unknown.limit(1).count() > 0:
-            raise UnknownStoreError(f"priced rows of {as_of} name unknown stores")
+    try:
+        raw = step("raw", lambda: ingest.raw_price_rows(records()))
+        priced = step("priced", lambda: promotions.price_promotions(ingest.clean_prices(raw), params.min_price_ratio))
+        unknown = priced.join(known, "supermarket", "left_anti")
+        if unknown_stores == "stop" and not unknown.isEmpty():
+            raise UnknownStoreError(f"priced rows of {run.as_of} name unknown stores")
+        products = spark.read.parquet(store.path(root, "products"))
+        new = step("new_items", lambda: ingest.new_items(ingest.snapshot_items(records()), products).select(
+            *ITEM_COLUMNS).withColumn("created_at", F.lit(run.started_at).cast("timestamp")))
+    except (UnknownStoreError, AnalysisException):  # the input is at fault and no table has changed
+        journal.finish(spark, root, run)
+        raise
     # Rows without a product code cannot be stored either; they join the quarantine.
-    unknown = unknown.unionByName(priced.where(F.col("sku").isNull()))
-    sinks.write_parquet(unknown, os.path.join(store.path(root, "quarantine"), f"as_of={as_of.isoformat()}"))
+    step("quarantine", lambda: unknown.unionByName(priced.where(F.col("sku").isNull())))
     priced = priced.join(known, "supermarket", "left_semi").where(F.col("sku").isNotNull())
 
-    products = spark.read.parquet(store.path(root, "products"))
-    new = ingest.new_items(ingest.snapshot_items(records), products)
-    new = new.select(*ITEM_COLUMNS).withColumn("created_at", F.lit(load_time).cast("timestamp"))
-    new_path = os.path.join(store.path(root, "new_items"), f"as_of={as_of.isoformat()}")
-    sinks.write_parquet(new, new_path)
-    spark.read.parquet(new_path).join(products.select("sku"), "sku", "left_anti").write.mode(
-        "append").parquet(store.path(root, "products"))
-
-    rows = priced.select(*PRICE_COLUMNS).withColumn("created_at", F.lit(load_time).cast("timestamp"))
+    new.join(products.select("sku"), "sku", "left_anti").write.mode("append").parquet(store.path(root, "products"))
+    rows = priced.select(*PRICE_COLUMNS).withColumn("created_at", F.lit(run.started_at).cast("timestamp"))
     store.write_dates(rows, root)
-    seq = int(load_time.timestamp() * 1e6)
-    store.record_date_events(spark, root, expires, "drop", seq)
-    store.record_date_events(spark, root, [r.effective_date for r in loads], "restore", seq)
+    store.record_date_events(spark, root, expires, "drop", run.number)
+    store.record_date_events(spark, root, [r.effective_date for r in loads], "restore", run.number)
 
     history = live_prices(spark, root)
     sinks.write_parquet(deals.build_deals(history, stores, params), store.path(root, "deals"))
-    _mark_finished(spark, root, as_of)
-    result.metrics = {"raw_path": raw_path, "new_items_path": new_path}
+    journal.finish(spark, root, run, loaded=True)
     return result
 
 
@@ -279,8 +282,9 @@ def expire_prices(spark: SparkSession, base: str, as_of: date | None = None,
 def conform_price_history(spark: SparkSession, base: str) -> DataFrame:
     """The history in its declared schema, written partitioned by effective_date."""
     root = new_run_dir(spark, "store")
-    bootstrap(spark, base, root)
-    return live_prices(spark, root)
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    store.write_history(quality.conform_price_history(inputs.table(spark, base, "price_history"), now), root)
+    return spark.read.schema(store.HISTORY_SCHEMA).parquet(store.path(root, "prices")).select(*PRICE_COLUMNS, "created_at")
 
 
 def log_omissions(spark: SparkSession, base: str, run_dates: list[date] | None = None,

@@ -16,9 +16,13 @@ ITEM_COLUMNS = ["sku", "department_en", "department_zh", "category_en", "categor
                 "subcategory_en", "subcategory_zh", "brand_en", "brand_zh", "name_en", "name_zh"]
 
 
+def table_path(base: str, name: str) -> str:
+    """Where table `name` is in `base`: a `<name>.parquet` file or folder."""
+    return os.path.join(base, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read table `name` from `base` (a `<name>.parquet` file or folder)."""
-    return spark.read.parquet(os.path.join(base, f"{name}.parquet"))
+    return spark.read.parquet(table_path(base, name))
 
 
 def typed_prices(history: DataFrame) -> DataFrame:

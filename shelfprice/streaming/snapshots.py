@@ -7,7 +7,8 @@ run that expects it, and the file source never offers a file twice; staging
 keeps the records until a run plans them. After staging, the daily load runs
 for the day after the newest landing, on the store root kept across batches:
 it slides the 90-day history and rebuilds deals, or logs an omission. A date whose
-version goes on in a later file is loaded again from all files of the version.
+version goes on in a later file is loaded again from all files of the version. A batch that
+was stopped goes on where it was, and one that was completed is not loaded again.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ def apply_batch(batch: DataFrame, batch_id: int, base: str, root: str, params: P
         return
     grown = [v.version for v in versions if v.parts > 1 and v.batch == batch_id]
     run_daily_load(spark, base, newest + timedelta(days=1), root=root, params=params,
-                   snapshots=landed.drop("batch"), grown=grown)
+                   snapshots=landed.drop("batch"), grown=grown, request=f"batch {batch_id}")
 
 
 def run_snapshot_stream(spark: SparkSession, landing: str, base: str, root: str, schema,

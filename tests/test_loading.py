@@ -1,12 +1,15 @@
 import json
 import os
+import shutil
 import uuid
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfprice.plans import loading
+from shelfprice.sources import journal
 from shelfprice.sources.archive import read_snapshots
 
 from .builders import SNAPSHOT_SCHEMA, price_table_set, record, version_of, write
@@ -84,6 +87,46 @@ def test_retry_reuses_saved_plan(spark, tmp_path):
     assert sorted(map(tuple, first)) == sorted(map(tuple, second))
 
 
+def test_a_run_stopped_after_any_write_is_completed_by_its_retry(spark, tmp_path, monkeypatch):
+    """A first run of the day finds nothing; the day's file is listed later, and the second run is stopped."""
+    base, start = str(tmp_path / "tables"), str(tmp_path / "start")
+    price_table_set(spark, base, [D(6, 19)], [D(3, 22), D(6, 19)])
+    loading.run_daily_load(spark, base, AS_OF, root=start)
+    price_table_set(spark, base, [D(6, 19), D(6, 20)], [D(3, 22), D(6, 19)])
+    spark.catalog.clearCache()
+
+    def outcome(root):
+        tables = [loading.live_prices(spark, root), spark.read.parquet(f"{root}/deals"), spark.read.parquet(f"{root}/omissions"),
+                  spark.read.parquet(f"{root}/products").select("sku"), spark.read.parquet(f"{root}/quarantine") if os.path.exists(f"{root}/quarantine") else spark.range(0)]
+        return [sorted(map(str, t.collect())) for t in tables]
+
+    write_parquet, left = DataFrameWriter.parquet, [0]
+
+    def stopping(self, *args, **kwargs):
+        write_parquet(self, *args, **kwargs)
+        left[0] -= 1
+        if left[0] == 0:
+            raise KeyboardInterrupt
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stopping)
+    whole = shutil.copytree(start, tmp_path / "whole")
+    loading.run_daily_load(spark, base, AS_OF, root=str(whole))
+    writes = -left[0]
+    expected = outcome(str(whole))
+    assert len(expected[0]) == 2 and len(expected[1]) == 1 and writes > 8
+    for stop in range(1, writes + 1, 2):
+        root = str(shutil.copytree(start, tmp_path / f"stopped-{stop}"))
+        left[0] = stop
+        with pytest.raises(KeyboardInterrupt):
+            loading.run_daily_load(spark, base, AS_OF, root=root)
+        if stop < writes:  # the next day's run also completes it
+            loading.run_daily_load(spark, base, AS_OF if stop % 4 == 1 else D(6, 23), root=root)
+            got = outcome(root)
+            got[2] = [day for day in got[2] if "6, 23" not in day]
+            assert got == expected, stop
+    assert {r.finished for r in journal.runs(spark, str(whole))} == {True}
+
+
 def test_landed_json_files_load_like_the_table(spark, tmp_path):
     base = str(tmp_path / "tables")
     price_table_set(spark, base, [D(6, 18), D(6, 19), D(6, 20)], [D(6, 18)])
