@@ -25,15 +25,21 @@ def message_scan(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Redelivered updates are exact copies, so one row per update_id is kept.
     """
-    kept = messages.where(F.col("message").isNotNull()).dropDuplicates(["update_id"]).select(
+    kept = unpacked(messages.where(F.col("message").isNotNull()).dropDuplicates(["update_id"]))
+    rejected = messages.where(F.col("message").isNull())
+    return kept, rejected
+
+
+def unpacked(messages: DataFrame, *more: str) -> DataFrame:
+    """The fields of each message, and the columns `more` as they are."""
+    return messages.select(
         F.col("update_id").alias("seq"),
         F.col("message.from.id").alias("user_id"),
         F.col("message.text").alias("text"),
         F.col("message.from.first_name").alias("first_name"),
         F.col("message.from.language_code").alias("language_code"),
+        *more,
     )
-    rejected = messages.where(F.col("message").isNull())
-    return kept, rejected
 
 
 def parse_commands(scanned: DataFrame) -> DataFrame:

@@ -179,26 +179,3 @@ def price_trends(series: DataFrame, deals: DataFrame, products: DataFrame) -> Da
     )
     return j.select("sku", "effective_date", "price", "bid_price", "frequency",
                     "brand_en", "brand_zh", "name_en", "name_zh")
-
-
-def command_replies(results: DataFrame, templates: DataFrame) -> DataFrame:
-    """Reply text per command result: exact (command, language, status) template, then the
-    template of that command and language without status, then, for senders who are not
-    registered, the 'na' fallback. Commands answered by a digest have no template and no reply here.
-
-    `results` holds seq, user_id, command, language, status, first_name and code.
-    """
-    t = templates.dropDuplicates(["command", "language", "status"])
-    exact = t.where(F.col("status").isNotNull()).select(
-        "command", "language", "status", F.col("template").alias("t_exact"))
-    loose = t.where(F.col("status").isNull()).select(
-        "command", "language", F.col("template").alias("t_loose"))
-    fallback = t.where(F.col("language") == "na").select(F.min("template")).scalar()
-    j = (
-        results.join(exact, ["command", "language", "status"], "left")
-        .join(loose, ["command", "language"], "left")
-    )
-    text = F.coalesce(F.col("t_exact"), F.col("t_loose"), F.when(F.col("language") == "na", fallback))
-    text = F.replace(text, F.lit("{name}"), F.coalesce(F.col("first_name"), F.lit("")))
-    text = F.replace(text, F.lit("{code}"), F.coalesce(F.col("code"), F.lit("")))
-    return j.select("seq", "user_id", "command", "language", "status", text.alias("reply"))

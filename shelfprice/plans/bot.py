@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import alerts, commands, reports
+from ..operators import alerts, commands, replies
 from ..operators.sequence import order_range
 from ..settings import DEFAULT, Params, new_run_dir
 from ..sources import sinks
@@ -137,10 +139,16 @@ def command_results(spark: SparkSession, base: str, params: Params = DEFAULT) ->
     return out.join(extra, "seq")
 
 
-def command_replies(spark: SparkSession, base: str, params: Params = DEFAULT) -> DataFrame:
-    """Reply text for every command of the log."""
-    return reports.command_replies(command_results(spark, base, params),
-                                   inputs.table(spark, base, "reply_templates"))
+def command_replies(spark: SparkSession, base: str, today: date | None = None, params: Params = DEFAULT) -> DataFrame:
+    """Reply text for every command of the log, answered as on one day from the stored users and watchlists."""
+    day = inputs.bot_date(spark, base, today, params)
+    watched = commands.watch_pairs(inputs.table(spark, base, "watchlists")).groupBy(F.col("uid").alias("user_id")).agg(
+        F.collect_list("sku").alias("skus"))
+    answers = command_results(spark, base, params).join(watched, "user_id", "left").withColumn("day", F.lit(day))
+    answers = sinks.stage(answers, new_run_dir(spark, "answers"))
+    deals = sinks.stage(inputs.stored_deals(spark, base, params), new_run_dir(spark, "deals"))
+    return replies.reply_texts(answers, inputs.table(spark, base, "reply_templates"), inputs.table(spark, base, "products"),
+                               deals, params).select("seq", "user_id", "command", "language", "status", F.col("text").alias("reply"))
 
 
 def item_summary(spark: SparkSession, base: str, params: Params = DEFAULT) -> DataFrame:

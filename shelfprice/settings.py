@@ -26,6 +26,7 @@ class Params:
     z: float = 1.0                  # deviations below the mean for the target price
     epsilon: float = 0.0001         # added to the deviation so a flat price still has a margin
     quiet_weekdays: tuple[int, ...] = (5, 6)  # ISO weekdays without scheduled alerts: Friday, Saturday
+    utc_offset_hours: int = 8       # of the bot's users, whose weekday counts
     n_draws: int = 5                # random deals per user
     label_tolerance: float = 0.1    # shelf and unit price closer than this show one price
     draw_seed: int = 7              # seed of the random deal draw

@@ -6,36 +6,11 @@ from decimal import ROUND_HALF_UP, Decimal
 from shelfprice.operators import reports as R
 
 TEMPLATE_SCHEMA = "command string, language string, status string, template string"
-RESULT_SCHEMA = ("seq long, user_id string, command string, language string, status string, "
-                 "first_name string, code string")
 ALERT_SCHEMA = ("user_id string, sku string, supermarket string, promotion string, "
                 "original_price decimal(18,4), unit_price decimal(18,4), brand string, name string, "
                 "position int")
 
 
-def _reply(templates, command, language, status, first_name, code):
-    exact = {(c, l, s): t for c, l, s, t in templates if s is not None}
-    loose = {(c, l): t for c, l, s, t in templates if s is None}
-    fallback = min(t for c, l, s, t in templates if l == "na")
-    t = exact.get((command, language, status)) or loose.get((command, language)) or fallback
-    return t.replace("{name}", first_name or "").replace("{code}", code or "")
-
-
-def test_replies_take_exact_then_status_free_then_fallback_templates(spark):
-    # Made-up templates and command results.
-    templates = [("/start", "en", "new", "Hi {name}"), ("/start", "en", None, "Start {name}"),
-                 ("/edit", "en", "add", "Added {code}"), ("/none", "na", None, "Fallback")]
-    results = [(1, "u", "/start", "en", "new", "Ann", ""), (2, "u", "/start", "en", "repeat", None, ""),
-               (3, "u", "/edit", "en", "add", "Ann", "P1"), (4, "u", "/edit", "zh", "add", "Ann", "P1"),
-               (5, "u", "/help", "en", None, "Ann", ""), (6, "v", "/start", "en", None, "Bo", "")]
-    got = {r.seq: r.reply for r in R.command_replies(
-        spark.createDataFrame(results, RESULT_SCHEMA),
-        spark.createDataFrame(templates, TEMPLATE_SCHEMA)).collect()}
-    want = {r[0]: _reply(templates, r[2], r[3], r[4], r[5], r[6]) for r in results}
-    assert got == want
-    assert got[2] == "Start " and got[4] == "Fallback"
-
-
 def test_watchlist_digest_lists_items_in_order_or_the_empty_text(spark):
     # Made-up users, watch rows and templates; user "3" watches nothing.
     view = [("1", "B2", "bb", "nb", 2), ("1", "A1", None, "na", 1), ("1", "A1", None, "na", 3),
