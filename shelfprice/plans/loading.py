@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import utc_date, ymd_text
 from ..operators import deals, ingest, planning, promotions, quality
 from ..settings import DEFAULT, Params, new_run_dir
-from ..sources import journal, sinks, store
+from ..sources import archive, journal, sinks, store
 from ..sources.tables import ITEM_COLUMNS, PRICE_COLUMNS, table_path
 from . import inputs
 
@@ -214,20 +214,41 @@ def _apply(spark: SparkSession, root: str, run: journal.Run, listings: DataFrame
     return result
 
 
+def applied_rows(spark: SparkSession, result: LoadResult) -> DataFrame:
+    """One row per plan row of a load, with the number of price rows that the history then has for its date."""
+    schema = "effective_date date, version string, action string"
+    if not any(r.action == "load" for r in result.plan_rows):
+        return spark.createDataFrame([], schema + ", price_rows long")
+    rows = [(r.effective_date, r.version, r.action) for r in result.plan_rows]
+    loaded = [day for day, _, action in rows if action == "load"]
+    counts = live_prices(spark, result.root).where(F.col("effective_date").isin(loaded)).groupBy("effective_date").agg(
+        F.count("*").alias("price_rows"))
+    return spark.createDataFrame(rows, schema).join(counts, "effective_date", "left").fillna(0, ["price_rows"])
+
+
 def daily_load(spark: SparkSession, base: str, as_of: date | None = None,
                params: Params = DEFAULT) -> DataFrame:
     """Run the daily load; one row per applied plan row with the date's stored row count."""
     as_of = inputs.run_date(spark, base, as_of)
-    result = run_daily_load(spark, base, as_of, params=params)
-    schema = "effective_date date, action string"
-    if not any(r.action == "load" for r in result.plan_rows):
-        return spark.createDataFrame([], schema + ", price_rows long")
-    applied = spark.createDataFrame([(r.effective_date, r.action) for r in result.plan_rows], schema)
-    counts = live_prices(spark, result.root).groupBy("effective_date").agg(
-        F.count(F.lit(1)).alias("n"))
-    out = applied.join(counts, "effective_date", "left")
-    n = F.when(F.col("action") == "expire", F.lit(0)).otherwise(F.coalesce("n", F.lit(0)))
-    return out.select("effective_date", "action", n.cast("long").alias("price_rows"))
+    return applied_rows(spark, run_daily_load(spark, base, as_of, params=params)).drop("version")
+
+
+def load_archive_files(spark: SparkSession, listings: str, files: str, base: str, as_of: date | None = None,
+                       root: str | None = None, params: Params = DEFAULT) -> DataFrame:
+    """Run the daily load on the archive's own JSON files: version lists in the folder `listings` and
+    product records in `<files>/<version>.json`. The tables in `base` only start the store.
+
+    The run date is by default that of the newest list. A planned file that is missing ends the run before
+    any table changes. Returns effective_date, version, records in the file and stored price_rows of each load.
+    """
+    lists = sinks.stage(archive.read_manifests(spark, [listings]), new_run_dir(spark, "listings"))
+    result = run_daily_load(
+        spark, base, as_of or planning.default_as_of(lists), root=root, params=params, listings=lists,
+        snapshots=lambda versions: archive.read_snapshots(spark, files, versions))
+    rows = applied_rows(spark, result).where("action = 'load'")
+    versions = [r.version for r in result.plan_rows if r.action == "load"]
+    records = archive.read_snapshots(spark, files, versions).groupBy("version").agg(F.count("*").alias("records"))
+    return rows.join(records, "version", "left").select("effective_date", "version", F.coalesce("records", F.lit(0)).alias("records"), "price_rows")
 
 
 def run_metrics(spark: SparkSession, base: str, as_of: date | None = None,

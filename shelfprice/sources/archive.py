@@ -31,14 +31,17 @@ MANIFEST = StructType([StructField("timestamps", ArrayType(StringType()))])
 
 
 def read_manifests(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Listings from manifest files: listing_id (file order), fetched_at (file time), timestamps.
+    """Listings from manifest files: listing_id (file order), fetched_at and timestamps.
 
+    A file's name may tell when it was fetched, as in `listing-20250621T093000.json` (UTC); else its own time counts.
     A manifest without the `timestamps` key reads as an empty list. Codes that are
     JSON numbers are read as text.
     """
     df = spark.read.schema(MANIFEST).option("multiLine", True).json(paths).select(
         "timestamps", F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"))
+        F.coalesce(
+            F.try_to_timestamp(F.concat(F.regexp_extract("_metadata.file_name", r"(\d{8}T\d{6})", 1), F.lit("Z")), F.lit("yyyyMMdd'T'HHmmssX")),
+            "_metadata.file_modification_time").alias("fetched_at"))
     return df.select(
         F.dense_rank().over(Window.orderBy("fetched_at", "_path")).cast("long").alias("listing_id"),
         "fetched_at",

@@ -5,12 +5,12 @@ import uuid
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfprice.plans import loading
 from shelfprice.sources import journal
-from shelfprice.sources.archive import read_snapshots
 
 from .builders import SNAPSHOT_SCHEMA, price_table_set, record, version_of, write
 
@@ -127,22 +127,30 @@ def test_a_run_stopped_after_any_write_is_completed_by_its_retry(spark, tmp_path
     assert {r.finished for r in journal.runs(spark, str(whole))} == {True}
 
 
-def test_landed_json_files_load_like_the_table(spark, tmp_path):
+def test_archive_files_load_like_the_tables(spark, tmp_path):
     base = str(tmp_path / "tables")
-    price_table_set(spark, base, [D(6, 18), D(6, 19), D(6, 20)], [D(6, 18)])
-    files = tmp_path / "files"
+    price_table_set(spark, base, [D(6, 18), D(6, 19), D(6, 20)], [D(3, 22), D(6, 18)])
+    files, listings = tmp_path / "files", tmp_path / "listings"
     files.mkdir()
-    versions = [version_of(D(6, 19)), version_of(D(6, 20))]
+    listings.mkdir()
     for row in spark.read.parquet(os.path.join(base, "snapshots.parquet")).collect():
         fields = {k: v for k, v in row.asDict(recursive=True).items() if k not in ("version", "landed_at")}
-        (files / f"{row.version}.json").write_text(json.dumps([fields]))
+        (files / f"{row.version}.json").write_text(json.dumps([fields, {"name": {"en": "no code"}}]))
+    for row in spark.read.parquet(os.path.join(base, "version_listings.parquet")).collect():
+        (listings / f"listing-{row.fetched_at:%Y%m%dT%H%M%S}.json").write_text(json.dumps({"timestamps": row.timestamps}))
+    # The archive is the only source: the tables of listings and records are not read.
+    bare = shutil.copytree(base, tmp_path / "bare", ignore=shutil.ignore_patterns("snapshots*", "version_listings*"))
     roots = str(tmp_path / "from-table"), str(tmp_path / "from-files")
     loading.run_daily_load(spark, base, AS_OF, root=roots[0])
-    loading.run_daily_load(spark, base, AS_OF, root=roots[1], snapshots=read_snapshots(spark, str(files), versions))
-    stored = [sorted(map(tuple, loading.live_prices(spark, root).drop("created_at").collect())) for root in roots]
-    assert len(stored[0]) == 3 and stored[0] == stored[1]
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
-        read_snapshots(spark, str(files), [*versions, "20250630-0930"])
+    got = loading.load_archive_files(spark, str(listings), str(files), str(bare), root=roots[1]).collect()
+    assert sorted(map(tuple, got)) == [(D(6, 19), version_of(D(6, 19)), 2, 1), (D(6, 20), version_of(D(6, 20)), 2, 1)]
+    stored = [[sorted(map(str, t.collect())) for t in (loading.live_prices(spark, root), spark.read.parquet(f"{root}/deals"))] for root in roots]
+    assert len(stored[0][0]) == 3 and stored[0] == stored[1]
+    (files / f"{version_of(D(6, 19))}.json").rename(files / "elsewhere")
+    root = str(tmp_path / "missing")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        loading.load_archive_files(spark, str(listings), str(files), str(bare), root=root)
+    assert not os.path.exists(f"{root}/prices") and not os.path.exists(f"{root}/deals")
 
 
 @pytest.mark.parametrize("as_of,recipients", [(AS_OF, 1), (D(6, 20), 0)])  # a Sunday and a Friday
