@@ -284,17 +284,21 @@ def run_metrics(spark: SparkSession, base: str, as_of: date | None = None,
 
 
 def expire_prices(spark: SparkSession, base: str, as_of: date | None = None,
-                  params: Params = DEFAULT) -> DataFrame:
-    """Drop the plan's expired dates from a stored copy of the history and read it back."""
-    as_of = inputs.run_date(spark, base, as_of)
-    root = new_run_dir(spark, "store")
-    bootstrap(spark, base, root)
-    plan = planning.load_plan(inputs.table(spark, base, "version_listings"), live_prices(spark, root),
-                              as_of, params)
-    gone = [r.effective_date for r in plan.where(F.col("action") == "expire").collect()]
-    store.record_date_events(spark, root, gone, "drop", 1)
-    kept = live_prices(spark, root)
-    return kept.select(
+                  params: Params = DEFAULT, table: str | None = None) -> DataFrame:
+    """Drop the plan's expired dates from the history as a catalog table, and read it back.
+
+    `table` names a table partitioned by effective_date; by default one is made from the given history.
+    """
+    if table is None:
+        root = new_run_dir(spark, "store")
+        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        store.write_history(quality.conform_price_history(inputs.table(spark, base, "price_history"), now), root)
+        table = "price_history_" + root.rsplit("-", 1)[1]
+        store.catalog_history(spark, root, table)
+    plan = planning.load_plan(inputs.table(spark, base, "version_listings"), spark.table(table),
+                              inputs.run_date(spark, base, as_of), params)
+    store.drop_dates(spark, table, [r.effective_date for r in plan.where("action = 'expire'").collect()])
+    return spark.table(table).select(
         "sku", ymd_text(F.col("effective_date")).alias("effective_date"), "supermarket",
         "promotion_en", "promotion_zh", "original_price", "unit_price",
     )

@@ -9,8 +9,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from shelfprice.operators import quality
 from shelfprice.plans import loading
-from shelfprice.sources import journal
+from shelfprice.sources import journal, store
 
 from .builders import SNAPSHOT_SCHEMA, price_table_set, record, version_of, write
 
@@ -127,6 +128,17 @@ def test_a_run_stopped_after_any_write_is_completed_by_its_retry(spark, tmp_path
     assert {r.finished for r in journal.runs(spark, str(whole))} == {True}
 
 
+def test_no_reader_of_the_table_sees_an_expired_date(spark, tmp_path):
+    base, root = str(tmp_path / "tables"), str(tmp_path / "stored")
+    price_table_set(spark, base, [D(6, 19), D(6, 20)], [D(3, 22), D(6, 18), D(6, 19)])
+    table = "prices_" + uuid.uuid4().hex[:8]
+    store.write_history(quality.conform_price_history(spark.read.parquet(f"{base}/price_history.parquet"), None), root)
+    store.catalog_history(spark, root, table)
+    assert [r.effective_date for r in loading.expire_prices(spark, base, AS_OF, table=table).collect()] == ["20250619"]
+    assert [r.effective_date for r in spark.sql(f"SELECT effective_date FROM {table}").collect()] == [D(6, 19)]
+    spark.sql(f"DROP TABLE {table}")
+
+
 def test_archive_files_load_like_the_tables(spark, tmp_path):
     base = str(tmp_path / "tables")
     price_table_set(spark, base, [D(6, 18), D(6, 19), D(6, 20)], [D(3, 22), D(6, 18)])
