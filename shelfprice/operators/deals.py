@@ -49,16 +49,17 @@ def latest_prices(prices: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
-def best_store(latest: DataFrame) -> DataFrame:
-    """Per SKU the cheapest row; ties by preference (null last), store, shelf price, promotion."""
+def best_store(latest: DataFrame, *more: str) -> DataFrame:
+    """Per SKU, and the columns `more`, the cheapest row; ties by preference (null last), store, shelf
+    price, promotion."""
     key = F.struct(
         F.col("unit_price").isNull().alias("u_null"), F.col("unit_price"),
         F.col("preference").isNull().alias("p_null"), F.col("preference"),
         F.col("supermarket"), F.col("original_price"), F.col("promotion_en"), F.col("promotion_zh"),
     )
-    best = latest.groupBy("sku").agg(F.min(key).alias("b"))
+    best = latest.groupBy("sku", *more).agg(F.min(key).alias("b"))
     return best.select(
-        "sku", "b.supermarket", "b.unit_price", "b.original_price", "b.promotion_en", "b.promotion_zh"
+        "sku", *more, "b.supermarket", "b.unit_price", "b.original_price", "b.promotion_en", "b.promotion_zh"
     )
 
 
@@ -68,7 +69,10 @@ def with_target(best: DataFrame, stats: DataFrame, params: Params = DEFAULT) ->
     bid = mean - (z * deviation + epsilon), raised to the minimum when lower and
     null without a deviation; a deal is a unit price at or below the bid.
     """
-    j = best.join(stats, "sku", "inner")
+    return judged(best.join(stats, "sku", "inner"), params)
+
+
+def judged(j: DataFrame, params: Params = DEFAULT) -> DataFrame:
     raw = F.col("average_price") - (F.lit(params.z) * F.col("std_price") + F.lit(params.epsilon))
     q0 = F.col("q0_price").cast("double")
     bid = F.when(raw < q0, q0).otherwise(raw)
@@ -126,3 +130,31 @@ def price_drops(prices: DataFrame) -> DataFrame:
     )
     drop = (F.col("previous_price") - F.col("price")).cast("decimal(18,4)")
     return cheapest.withColumn("price_drop", drop).where(F.col("price_drop") > 0)
+
+
+def deal_backtest(prices: DataFrame, stores: DataFrame, params: Params = DEFAULT, days_after: int = 7) -> DataFrame:
+    """The deals of every stored date, judged by the history up to it, and the lowest price in the days after.
+
+    Returns one row per SKU and date with a price row: the columns of the deals table that judge it, and
+    low_after, the SKU's lowest known price on the `days_after` days that follow. Prices are first summed per
+    SKU and day, so the sliding history of a SKU has a row per day, however many stores sell it. Sums are
+    exact, in ten-thousandths, so that a flat price has no deviation.
+    """
+    dated = prices.where(F.col("effective_date").isNotNull())
+    best = best_store(dated.join(stores.select("supermarket", "preference"), "supermarket", "left"), "effective_date")
+    u = F.col("unit_price")
+    units = (u * 10_000).cast("decimal(18,0)")
+    daily = dated.groupBy("sku", "effective_date").agg(
+        F.count(u).alias("n"), F.sum(units).alias("s"), F.sum((units * units).cast("decimal(38,0)")).alias("s2"),
+        F.min(u).alias("low"), F.min(F.when(u > 0, u)).alias("known_low"))
+    days = Window.partitionBy("sku").orderBy(F.unix_date("effective_date"))
+    history, after = days.rangeBetween(1 - params.window_days, 0), days.rangeBetween(1, days_after)
+    slid = daily.select(
+        "sku", "effective_date", F.count("*").over(history).cast("int").alias("frequency"), F.sum("n").over(history).alias("n"),
+        F.sum("s").over(history).cast("decimal(38,0)").alias("s"), F.sum("s2").over(history).alias("s2"),
+        F.min("low").over(history).alias("q0_price"), F.min("known_low").over(after).alias("low_after"))
+    spread = (F.col("n") * F.col("s2") - F.col("s") * F.col("s")).cast("double")
+    stats = (slid.withColumn("average_price", F.try_divide(F.col("s").cast("double"), F.col("n") * 10_000.0))
+             .withColumn("std_price", F.when(F.col("n") > 1, F.sqrt(spread / (F.col("n") * (F.col("n") - 1))) / 10_000)))
+    return judged(best.join(stats, ["sku", "effective_date"]), params).select(
+        "sku", "effective_date", "supermarket", "unit_price", "frequency", "average_price", "bid_price", "is_deal", "low_after")

@@ -67,3 +67,8 @@ def store_deal_share(spark: SparkSession, base: str, params: Params = DEFAULT) -
 def price_drops(spark: SparkSession, base: str) -> DataFrame:
     """What became cheaper since the previous stored date, and by how much?"""
     return deals.price_drops(inputs.prices(spark, base))
+
+
+def deal_backtest(spark: SparkSession, base: str, params: Params = DEFAULT) -> DataFrame:
+    """Were past deals good ones, or did the product become cheaper within a week?"""
+    return deals.deal_backtest(inputs.prices(spark, base), inputs.table(spark, base, "supermarkets"), params)
