@@ -63,9 +63,20 @@ def price_labels(deals: DataFrame, params: Params = DEFAULT) -> DataFrame:
     )
 
 
-def header(icon: str, as_of: date):
+def day_title(as_of: date, count, what: str):
+    """First line of a message: the day in the shops' promotion calendar and what follows."""
     d = F.lit(as_of)
-    return F.format_string(f"{icon} %d WK%d Day %d {icon}", iso_year(d), iso_week(d), day_label(d))
+    return F.format_string(f"%d week %d, day %d: %d {what}", iso_year(d), iso_week(d), day_label(d), count)
+
+
+def product_line(*more):
+    """'• brand name', further texts, and the product's code as a command that users can tap."""
+    return F.concat(F.concat_ws(" ", F.lit("•"), "brand", "name"), *more, F.lit(" /"), F.col("sku"))
+
+
+def offer(params: Params = DEFAULT):
+    label = price_label(F.col("unit_price"), F.col("original_price"), F.col("promotion"), params.label_tolerance)
+    return F.concat(F.lit(": "), label, F.lit(", "), F.col("supermarket"))
 
 
 def card_notes(rules: DataFrame, as_of: date) -> DataFrame:
@@ -77,9 +88,8 @@ def card_notes(rules: DataFrame, as_of: date) -> DataFrame:
         F.struct(
             "supermarket",
             F.format_string(
-                "💳 %s card %s%% off: %s", F.col("supermarket"), F.col("pct").cast("decimal(10,1)").cast("string"),
-                F.when(F.col("days_until") == 0, F.lit("TODAY."))
-                .otherwise(F.format_string("%d more day(s).", F.col("days_until"))),
+                "%s: %s%% off with its card %s", F.col("supermarket"), F.col("pct").cast("decimal(10,1)").cast("string"),
+                F.when(F.col("days_until") == 0, F.lit("today")).otherwise(F.format_string("in %d days", F.col("days_until"))),
             ).alias("line"),
         ).alias("n")
     )
@@ -93,25 +103,16 @@ def card_notes(rules: DataFrame, as_of: date) -> DataFrame:
 
 def alert_digests(alerts: DataFrame, rules: DataFrame, as_of: date,
                   params: Params = DEFAULT) -> DataFrame:
-    """One message per user with deals: header, deal lines in position order, card notes."""
-    line = F.concat(
-        F.lit("/"), F.col("sku"), F.lit(" | "), F.coalesce("brand", F.lit("")), F.lit(" - "),
-        F.coalesce("name", F.lit("")), F.lit("\n"), F.col("supermarket"), F.lit(" @ "),
-        price_label(F.col("unit_price"), F.col("original_price"), F.col("promotion"),
-                    params.label_tolerance),
-        F.lit("\n"),
-    )
+    """One message per user with deals: the day, deal lines in position order, card notes."""
     per_user = alerts.groupBy("user_id").agg(
-        F.array_sort(F.collect_list(F.struct("position", line.alias("line")))).alias("items")
+        F.array_sort(F.collect_list(F.struct("position", product_line(offer(params)).alias("line")))).alias("items")
     )
     notes = card_notes(rules, as_of).scalar()
-    body = F.array_join(F.transform("items", lambda i: i["line"]), "\n")
     return per_user.select(
         "user_id",
         F.size("items").alias("lines"),
-        F.concat(header("📢", as_of), F.lit("\n\n"), body,
-                 F.when(notes != "", F.concat(F.lit("\n"), notes)).otherwise(F.lit(""))
-                 ).alias("text"),
+        F.concat_ws("\n", day_title(as_of, F.size("items"), "watched products are cheap"),
+                    F.transform("items", lambda i: i["line"]), F.when(notes != "", notes)).alias("text"),
     )
 
 
@@ -128,34 +129,26 @@ def draw_digests(draws: DataFrame, users: DataFrame, as_of: date,
         notice = F.when(F.col("display_language") == "en", F.lit(QUIET_NOTICE["en"])).otherwise(
             F.lit(QUIET_NOTICE["zh"]))
         return users.select("user_id", F.lit(0).alias("lines"), notice.alias("text"))
-    stats = F.format_string(
-        "MA(%d): $%s ± %s | min. $%s | max. $%s", F.col("frequency"),
-        one_decimal(F.col("average_price")), one_decimal(F.col("std_price")),
-        one_decimal(F.col("q0_price")), one_decimal(F.col("q4_price")),
-    )
-    line = F.concat(
-        F.col("sku"), F.lit(" "), F.coalesce("brand", F.lit("")), F.lit(" - "),
-        F.coalesce("name", F.lit("")), F.lit("\n"), F.col("supermarket"), F.lit(" @ "),
-        price_label(F.col("unit_price"), F.col("original_price"), F.col("promotion"),
-                    params.label_tolerance),
-        F.lit("\n"), F.coalesce(stats, F.lit("")),
+    known = F.format_string(
+        "\n  in %d days: %s to %s, mean %s, deviation %s", F.col("frequency"), one_decimal(F.col("q0_price")),
+        one_decimal(F.col("q4_price")), one_decimal(F.col("average_price")),
+        F.coalesce(one_decimal(F.col("std_price")), F.lit("unknown")),
     )
+    line = F.concat(product_line(offer(params)), known)
     per_user = draws.groupBy("user_id").agg(
         F.array_sort(F.collect_list(F.struct("sku", line.alias("line")))).alias("items")
     )
-    body = F.array_join(F.transform("items", lambda i: i["line"]), "\n\n")
     return per_user.select(
         "user_id", F.size("items").alias("lines"),
-        F.concat(header("🍀", as_of), F.lit("\n\n"), body).alias("text"),
+        F.concat_ws("\n", day_title(as_of, F.size("items"), "random picks"),
+                    F.transform("items", lambda i: i["line"])).alias("text"),
     )
 
 
 def watchlist_digests(view: DataFrame, users: DataFrame, templates: DataFrame) -> DataFrame:
     """One message per registered user: watched items in order, or the empty-list text."""
-    line = F.concat(F.lit("/"), F.col("sku"), F.lit(" | "), F.coalesce("brand", F.lit("")),
-                    F.lit(" - "), F.coalesce("name", F.lit("")))
     per_user = view.groupBy("user_id").agg(
-        F.array_sort(F.collect_list(F.struct("position", line.alias("line")))).alias("items")
+        F.array_sort(F.collect_list(F.struct("position", product_line().alias("line")))).alias("items")
     )
     empty = templates.where((F.col("command") == "/list") & (F.col("status") == "empty")).select(
         F.col("language").alias("display_language"), F.col("template").alias("fallback")
@@ -163,8 +156,8 @@ def watchlist_digests(view: DataFrame, users: DataFrame, templates: DataFrame) -
     j = users.select("user_id", "display_language").join(per_user, "user_id", "left").join(
         empty, "display_language", "left"
     )
-    body = F.concat(F.lit("🛒 🛒 🛒 🛒 🛒\n\n"),
-                    F.array_join(F.transform("items", lambda i: i["line"]), "\n"))
+    body = F.concat_ws("\n", F.format_string("%d products on your list:", F.size("items")),
+                       F.transform("items", lambda i: i["line"]))
     return j.select(
         "user_id",
         F.coalesce(F.size("items"), F.lit(0)).alias("lines"),

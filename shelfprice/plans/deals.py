@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import alerts, deals, reports
+from ..operators import alerts, deals, reports, shopping
 from ..settings import DEFAULT, Params, new_run_dir
 from ..sources import sinks
 from . import inputs
@@ -72,3 +74,15 @@ def price_drops(spark: SparkSession, base: str) -> DataFrame:
 def deal_backtest(spark: SparkSession, base: str, params: Params = DEFAULT) -> DataFrame:
     """Were past deals good ones, or did the product become cheaper within a week?"""
     return deals.deal_backtest(inputs.prices(spark, base), inputs.table(spark, base, "supermarkets"), params)
+
+
+def basket_plan(spark: SparkSession, base: str) -> DataFrame:
+    """Which single store is best for each user's whole watchlist?"""
+    offers = sinks.stage(shopping.store_offers(inputs.prices(spark, base)), new_run_dir(spark, "store-offers"))
+    return shopping.basket_plan(inputs.users(spark, base), inputs.table(spark, base, "watchlists"), offers,
+                                inputs.table(spark, base, "supermarkets"))
+
+
+def price_outlook(spark: SparkSession, base: str, cutoff: date | None = None) -> DataFrame:
+    """Buy now or wait? Each product's expected cheapest price on the next seven days."""
+    return shopping.price_outlook(inputs.prices(spark, base), cutoff)

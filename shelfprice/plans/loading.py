@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import utc_date, ymd_text
-from ..operators import deals, ingest, planning, promotions, quality
+from ..operators import audit, deals, ingest, planning, promotions, quality
 from ..settings import DEFAULT, Params, new_run_dir
 from ..sources import archive, journal, sinks, store
 from ..sources.tables import ITEM_COLUMNS, PRICE_COLUMNS, table_path
@@ -339,3 +339,9 @@ def constraint_violations(spark: SparkSession, base: str) -> DataFrame:
 
     return quality.constraint_violations(t("products"), t("supermarkets"), t("chat_users"),
                                          t("price_history"), t("watchlists"), t("omission_log"))
+
+
+def history_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Which stored prices are not what the archive has published?"""
+    return audit.history_audit(inputs.prices(spark, base), inputs.table(spark, base, "version_listings"),
+                               inputs.table(spark, base, "snapshots"))

@@ -11,6 +11,10 @@ ALERT_SCHEMA = ("user_id string, sku string, supermarket string, promotion strin
                 "position int")
 
 
+def _named(brand, name):
+    return " ".join(x for x in (brand, name) if x)
+
+
 def test_watchlist_digest_lists_items_in_order_or_the_empty_text(spark):
     # Made-up users, watch rows and templates; user "3" watches nothing.
     view = [("1", "B2", "bb", "nb", 2), ("1", "A1", None, "na", 1), ("1", "A1", None, "na", 3),
@@ -25,8 +29,8 @@ def test_watchlist_digest_lists_items_in_order_or_the_empty_text(spark):
     for uid, lang in users:
         rows = sorted((r for r in view if r[0] == uid), key=lambda r: r[4])
         if rows:
-            lines = [f"/{sku} | {brand or ''} - {name or ''}" for _, sku, brand, name, _ in rows]
-            want[uid] = (len(rows), "🛒 🛒 🛒 🛒 🛒\n\n" + "\n".join(lines))
+            lines = [f"• {_named(brand, name)} /{sku}" for _, sku, brand, name, _ in rows]
+            want[uid] = (len(rows), "\n".join([f"{len(rows)} products on your list:", *lines]))
         else:
             want[uid] = (0, dict(((l, t) for c, l, s, t in templates))[lang])
     assert got == want
@@ -42,27 +46,29 @@ def _label(unit, original, promotion):
     return f"<s>${_one_decimal(original)}</s> → ${_one_decimal(unit)} ({promotion or ''})"
 
 
-def _header(icon, d):
+def _title(d, count, what):
     year, week, weekday = d.isocalendar()
-    return f"{icon} {year} WK{week} Day {(weekday + 1) % 7} {icon}"
+    return f"{year} week {week}, day {(weekday + 1) % 7}: {count} {what}"
 
 
 def test_alert_digest_text(spark):
-    # Made-up alert rows; no card rules, so no card-day notes.
+    # Made-up alert rows and card rules: one store's card day is today, one's in two days, one's too late.
     d = Decimal
     alerts = [("1", "B2", "AEON", "2 for $30", d("20.0000"), d("15.0000"), "bb", "nb", 2),
               ("1", "A1", "AEON", None, d("9.9500"), d("9.9000"), None, "na", 1),
               ("2", "C3", "WELLCOME", "50% off", d("10.0500"), d("5.0250"), "bc", "nc", 1)]
     as_of = date(2025, 6, 22)
-    rules = spark.createDataFrame([], "supermarket string, day_of_month int, discount_pct double")
+    rules = spark.createDataFrame([("AEON", 22, 5.0), ("WATSONS", 24, 8.0), ("JASONS", 30, 9.0)],
+                                  "supermarket string, day_of_month int, discount_pct double")
+    notes = ["AEON: 5.0% off with its card today", "WATSONS: 8.0% off with its card in 2 days"]
     got = {r.user_id: (r.lines, r.text) for r in R.alert_digests(
         spark.createDataFrame(alerts, ALERT_SCHEMA), rules, as_of).collect()}
     want = {}
     for uid in ("1", "2"):
         rows = sorted((a for a in alerts if a[0] == uid), key=lambda a: a[8])
-        lines = [f"/{sku} | {brand or ''} - {name or ''}\n{store} @ {_label(unit, orig, promo)}\n"
+        lines = [f"• {_named(brand, name)}: {_label(unit, orig, promo)}, {store} /{sku}"
                  for _, sku, store, promo, orig, unit, brand, name, _ in rows]
-        want[uid] = (len(rows), _header("📢", as_of) + "\n\n" + "\n".join(lines))
+        want[uid] = (len(rows), "\n".join([_title(as_of, len(rows), "watched products are cheap"), *lines, *notes]))
     assert got == want
 
 
@@ -81,6 +87,7 @@ def test_draw_digest_notice_on_quiet_days_and_sku_order_otherwise(spark):
     sunday = date(2025, 6, 22)
     rows = {r.user_id: (r.lines, r.text) for r in R.draw_digests(draws, users, sunday).collect()}
     assert set(rows) == {"1"} and rows["1"][0] == 2
-    text = rows["1"][1]
-    assert text.startswith(_header("🍀", sunday) + "\n\n")
-    assert text.index("A1 ba - na") < text.index("B2 bb - nb")
+    assert rows["1"][1].split("\n") == [
+        _title(sunday, 2, "random picks"),
+        "• ba na: $5.0, AEON /A1", "  in 2 days: 5.0 to 6.0, mean 5.5, deviation unknown",
+        "• bb nb: $10.0, AEON /B2", "  in 3 days: 9.5 to 12.0, mean 11.0, deviation 0.5"]
