@@ -66,6 +66,20 @@ def test_a_replayed_batch_changes_nothing(spark, tmp_path):
     assert S.current_watchlists(spark, root, watch0).count() == 1
 
 
+def test_a_batch_writes_only_the_buckets_of_its_users(spark, tmp_path):
+    # Made-up users: one writes, leaves and comes back, the others stay silent.
+    root = str(tmp_path / "state")
+    users0 = spark.createDataFrame([(str(i), "en", "n") for i in range(300)], "user_id string, display_language string, is_subscribed string")
+    watch0 = spark.createDataFrame([(str(i), "P01") for i in range(300)] * 2, "user_id string, sku string")
+    products = spark.createDataFrame([("P01",)], "sku string")
+    for number, (text, users, pairs) in enumerate([("/sub", 300, 300), ("/bye", 299, 299), ("/start", 300, 299)]):
+        S.apply_batch(spark.createDataFrame(_rows([(number, 7, text, "en")]), MESSAGE_SCHEMA), number, root, users0, watch0, products)
+        assert S.current_users(spark, root, users0).count() == users
+        assert S.current_watchlists(spark, root, watch0).count() == pairs
+        written = [d for d in os.listdir(os.path.join(root, "users", f"version={number}")) if d.startswith("bucket=")]
+        assert len(written) == 1
+
+
 def test_a_second_file_after_the_next_days_load_is_stored(spark, tmp_path):
     base, root = str(tmp_path / "tables"), str(tmp_path / "store")
     first, second = date(2025, 6, 19), date(2025, 6, 20)
