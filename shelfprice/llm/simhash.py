@@ -1,9 +1,9 @@
-"""Near-duplicate documents by SimHash fingerprints, searched with vantage-point trees.
+"""Near-duplicate documents by SimHash fingerprints, sharded by equal bands of bits.
 
-Fingerprints that differ in at most k bits agree wholly on one of k + 1 bands of their bits.
-So each band has a vantage-point tree of its own: its distances to a few vantage points name
-the shard, and by the triangle inequality fingerprints that agree on the band have the same
-distances. Spark groups the distinct fingerprints by shard.
+Fingerprints that differ in at most k bits agree wholly on one of k + 1 bands of their bits, and so
+have the same distances to any vantage points over that band. These distances name the shard, once for
+each band, and Spark groups the distinct fingerprints by shard. No tree is descended: a cut by distance over
+all 64 bits would have to send most fingerprints to both of its sides, as most lie within 3 bits of the median.
 
 Within a shard fingerprints are ordered by their distance, over all bits, to one more vantage
 point. Two that differ in at most k bits cannot lie more than k apart in that order, so each
