@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import alerts, deals, reports, shopping
+from ..operators import alerts, deals, periods, reports, shopping
 from ..settings import DEFAULT, Params, new_run_dir
 from ..sources import sinks
 from . import inputs
@@ -86,3 +86,8 @@ def basket_plan(spark: SparkSession, base: str) -> DataFrame:
 def price_outlook(spark: SparkSession, base: str, cutoff: date | None = None) -> DataFrame:
     """Buy now or wait? Each product's expected cheapest price on the next seven days."""
     return shopping.price_outlook(inputs.prices(spark, base), cutoff)
+
+
+def price_periods(spark: SparkSession, base: str) -> DataFrame:
+    """What did products cost, and for how long? Written as a table that outlives the stored days."""
+    return sinks.stage(periods.price_periods(inputs.prices(spark, base)), new_run_dir(spark, "price-periods"))
