@@ -72,6 +72,21 @@ def parse_commands(scanned: DataFrame) -> DataFrame:
     )
 
 
+def last_goodbyes(messages: DataFrame) -> DataFrame:
+    """(leaver, last_bye): the update of each sender's last /bye."""
+    said = parse_commands(unpacked(messages.where(F.col("message").isNotNull()))).where((F.col("command") == "/bye") & F.col("user_id").isNotNull())
+    return said.groupBy(F.col("user_id").alias("leaver")).agg(F.max("seq").alias("last_bye"))
+
+
+def forget_leavers(messages: DataFrame, goodbyes: DataFrame) -> DataFrame:
+    """The message log without what people wrote up to their last /bye; all other rows stay as they are.
+
+    Pass `goodbyes` as a written table: Spark then sees its size, and can split a sender with very many messages.
+    """
+    erased = (F.col("message.from.id") == F.col("leaver")) & (F.col("update_id") <= F.col("last_bye"))
+    return messages.join(goodbyes, erased, "left_anti")
+
+
 def _users(users: DataFrame) -> DataFrame:
     return users.select(
         F.col("user_id").alias("uid"),

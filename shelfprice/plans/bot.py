@@ -160,3 +160,11 @@ def item_summary(spark: SparkSession, base: str, params: Params = DEFAULT) -> Da
 def watchlist_view(spark: SparkSession, base: str) -> DataFrame:
     return alerts.watchlist_view(inputs.table(spark, base, "watchlists"),
                                  inputs.table(spark, base, "products"), inputs.users(spark, base))
+
+
+def forget_leavers(spark: SparkSession, base: str) -> DataFrame:
+    """Erase what people wrote before they left; the remaining log is a new version beside the one read."""
+    messages = inputs.table(spark, base, "messages")
+    goodbyes = sinks.stage(commands.last_goodbyes(messages), new_run_dir(spark, "goodbyes"))
+    kept = sinks.stage(commands.forget_leavers(messages, goodbyes), new_run_dir(spark, "messages"))
+    return kept.select("update_id", "received_at", F.col("message.from.id").alias("user_id"), F.col("message.text").alias("text"))
