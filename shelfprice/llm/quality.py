@@ -23,11 +23,13 @@ MAX_REPEAT_PERCENT = 50
 FALSE_REJECTIONS = 0.05  # at most this share of a language's good documents, over all rules
 RISK = 0.05  # probability that any of the guarantees fails
 
+# Shares of a text without words are null: Spark may compute a share that several cutoffs use for every document,
+# also for those that the base rules reject anyway.
 RULES = {
-    "signs": "n_symbols / word_chars",
-    "exclamations": "n_exclamations / n_words",
-    "repeated_words": "n_repeat_words / n_words",
-    "repeated_lines": "n_dup_lines / n_words",
+    "signs": "try_divide(n_symbols, word_chars)",
+    "exclamations": "try_divide(n_exclamations, n_words)",
+    "repeated_words": "try_divide(n_repeat_words, n_words)",
+    "repeated_lines": "try_divide(n_dup_lines, n_words)",
 }
 CUTOFFS = [round(0.9 * 0.8**k, 4) for k in range(20)]  # tried for every rule, from lenient to strict
 

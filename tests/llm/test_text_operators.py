@@ -145,6 +145,12 @@ def test_languages_with_few_labels_have_cutoffs(spark):
     assert {r["doc_id"] for r in counts.where(quality.rejected(cutoffs)).collect()} == set(range(9000, 9005))
 
 
+def test_texts_without_words_are_rejected_under_cutoffs_of_several_languages(spark):
+    docs = spark.createDataFrame([(1, "", "en"), (2, None, "fr"), (3, " ".join(map(str, range(60))), "fr")], "doc_id long, text string, lang string")
+    cutoffs = {lang: dict.fromkeys(quality.RULES, 0.01) for lang in ("en", "fr", None)}
+    assert [r["doc_id"] for r in quality.measured(docs).where(~quality.rejected(cutoffs)).collect()] == [3]
+
+
 def test_packing_places_every_piece_once(spark, documents):
     rows = packing.pack_documents(documents, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), capacity=128).collect()
     sequences = {}
