@@ -91,3 +91,4 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int) -> I
         for first, end in zip(cuts, cuts[1:]):
             if end > first:
                 yield batch.slice(first, end - first)
+        pa.default_memory_pool().release_unused()  # else a worker keeps the most that any task needed

@@ -32,9 +32,10 @@ from shelfprice.llm.suffixes import Fragments, repeated_starts
 
 LENGTH = 100
 SEED = 26
-SEGMENT = 1 << 21  # bytes hashed at once; longer texts are cut with an overlap
+SEGMENT = 1 << 19  # bytes hashed at once; longer texts are cut with an overlap
 MOST_FRAGMENTS = 20_000  # different fragments of an anchor that are compared in one task
-SORTED_BYTES = 3_000_000
+MOST_ROWS = 20_000  # of one batch of fetched fragments or windows
+SORTED_BYTES = 1_000_000
 NO_ID = (1 << 63) - 1
 
 BASE = 0x9E3779B97F4A7C15
@@ -169,12 +170,61 @@ def with_places(documents: DataFrame, places: DataFrame, how: str) -> DataFrame:
     return documents.join(lists, "doc", how)
 
 
+def repeats(rows: pd.DataFrame) -> pd.DataFrame:
+    """The repeated windows (doc, at) of some fragments (doc, at, data)."""
+    fragments = Fragments(rows["data"].tolist())
+    doc, at = rows["doc"].to_numpy(), rows["at"].to_numpy()
+    sizes = fragments.ends - fragments.starts + 1
+    within = np.arange(len(fragments.text)) - np.repeat(fragments.starts, sizes)
+    position = np.repeat(at & ~255, sizes) + (within << 8)
+    owner = np.repeat(doc, sizes)
+    order = np.lexsort((position, owner))
+    new = np.append(True, (np.diff(position[order]) != 0) | (np.diff(owner[order]) != 0))
+    place = np.empty(len(position), np.int64)
+    place[order] = np.cumsum(new)
+    found = np.sort(repeated_starts(fragments, LENGTH, place))
+    first = np.flatnonzero(np.append(True, np.diff(found) != 1)) if len(found) else found
+    runs = np.diff(np.append(first, len(found)))
+    return pd.DataFrame({"doc": owner[found[first]], "at": position[found[first]] + runs})
+
+
+def repeats_by_anchor(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The repeated windows of all fragments of a partition in order of their anchors. About SORTED_BYTES are
+    compared at once, or one anchor with more."""
+    rest = None
+    for frame in frames:
+        frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
+        while len(frame):
+            anchor = frame["anchor"].to_numpy()
+            size = np.cumsum(frame["data"].str.len().to_numpy())
+            cut = int(np.searchsorted(size, SORTED_BYTES)) + 1
+            if cut >= len(frame):
+                break
+            whole = int(np.searchsorted(anchor, anchor[cut]))
+            if not whole and (frame["at"].to_numpy()[:cut] & 255 == 1).all():  # one window: the earliest answers for all
+                yield repeats(frame.iloc[:cut])
+                frame = pd.concat([frame.iloc[:1], frame.iloc[cut:]])
+                continue
+            whole = whole or int(np.searchsorted(anchor, anchor[0], side="right"))
+            if whole == len(frame):  # the anchor may go on in the next frame
+                break
+            yield repeats(frame.iloc[:whole])
+            frame = frame.iloc[whole:]
+        rest = frame
+    if rest is not None and len(rest):
+        yield repeats(rest)
+
+
 def repeats_by_suffix(documents: DataFrame, open_fragments: DataFrame) -> DataFrame:
     """The repeated windows (doc, at) among fragments (doc, at, anchor) that share their anchors."""
     crowded = open_fragments.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > MOST_FRAGMENTS).select("anchor", F.lit(True).alias("crowded"))
     places = open_fragments.join(staged(crowded, "crowded-anchors"), "anchor", "left").select(
         "doc", "at", "anchor", F.coalesce("crowded", F.lit(False)).alias("crowded"))
 
+    def table_of(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(
+            (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], ["anchor", "doc", "at", "data"])
+
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", SEGMENT):
             rows = []
@@ -191,50 +241,13 @@ def repeats_by_suffix(documents: DataFrame, open_fragments: DataFrame) -> DataFr
                             window = data[k:k + LENGTH]
                             key = int.from_bytes(hashlib.blake2b(window, digest_size=8).digest(), "little", signed=True)
                             rows.append((key, doc, own + (k << 8) + 1, window))
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(
-                (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], ["anchor", "doc", "at", "data"])
-
-    def repeats(rows: pd.DataFrame) -> pd.DataFrame:
-        fragments = Fragments(rows["data"].tolist())
-        doc, at = rows["doc"].to_numpy(), rows["at"].to_numpy()
-        sizes = fragments.ends - fragments.starts + 1
-        within = np.arange(len(fragments.text)) - np.repeat(fragments.starts, sizes)
-        position = np.repeat(at & ~255, sizes) + (within << 8)
-        owner = np.repeat(doc, sizes)
-        order = np.lexsort((position, owner))
-        new = np.append(True, (np.diff(position[order]) != 0) | (np.diff(owner[order]) != 0))
-        place = np.empty(len(position), np.int64)
-        place[order] = np.cumsum(new)
-        found = np.sort(repeated_starts(fragments, LENGTH, place))
-        first = np.flatnonzero(np.append(True, np.diff(found) != 1)) if len(found) else found
-        runs = np.diff(np.append(first, len(found)))
-        return pd.DataFrame({"doc": owner[found[first]], "at": position[found[first]] + runs})
-
-    def sort(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
-        for frame in frames:
-            frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
-            while len(frame):
-                anchor = frame["anchor"].to_numpy()
-                size = np.cumsum(frame["data"].str.len().to_numpy())
-                cut = int(np.searchsorted(size, SORTED_BYTES)) + 1
-                if cut >= len(frame):
-                    break
-                whole = int(np.searchsorted(anchor, anchor[cut]))
-                if whole:
-                    yield repeats(frame.iloc[:whole])
-                    frame = frame.iloc[whole:]
-                elif (frame["at"].to_numpy()[:cut] & 255 == 1).all():  # one window: the earliest answers for all
-                    yield repeats(frame.iloc[:cut])
-                    frame = pd.concat([frame.iloc[:1], frame.iloc[cut:]])
-                else:
-                    break
-            rest = frame
-        if rest is not None and len(rest):
-            yield repeats(rest)
+                    if len(rows) >= MOST_ROWS:  # the windows of a text take a hundred times its size
+                        yield table_of(rows)
+                        rows = []
+            yield table_of(rows)
 
     texts = with_places(documents, places, "inner").mapInArrow(fetch, f"anchor long, {PLACE}, data binary")
-    return texts.repartition("anchor").sortWithinPartitions("anchor", "doc", "at").mapInPandas(sort, PLACE)
+    return texts.repartition("anchor").sortWithinPartitions("anchor", "doc", "at").mapInPandas(repeats_by_anchor, PLACE)
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from shelfprice.llm import (
@@ -55,6 +56,18 @@ def test_crowded_anchors_are_compared_window_by_window(spark, documents, monkeyp
     assert {k: bytes(r["kept"]) for k, r in by_id(substrings.remove_repeats(documents)).items()} == expected
 
 
+def test_an_anchor_above_the_limit_is_compared_without_those_after_it(monkeypatch):
+    # Made-up fragments of two windows: 40 of the first anchor, 2 of each other one, in frames of 7.
+    compared = []
+    monkeypatch.setattr(substrings, "SORTED_BYTES", 1000)
+    monkeypatch.setattr(substrings, "Fragments", lambda strings: compared.append(len(strings)) or Fragments(strings))
+    anchors = [0] * 40 + [i // 2 for i in range(2, 202)]
+    rows = pd.DataFrame({"anchor": anchors, "doc": range(240), "at": 2, "data": [f"{a + 1:0100d}{i % 2}".encode() for i, a in enumerate(anchors)]})
+    found = pd.concat(substrings.repeats_by_anchor(rows[i:i + 7] for i in range(0, 240, 7)))
+    assert max(compared) == 40
+    assert sorted(found["doc"]) == [*range(1, 40), *range(41, 240, 2)]
+
+
 def test_suffix_array_orders_all_suffixes():
     for seed in range(50):
         rng = random.Random(seed)
