@@ -44,7 +44,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder.shared(tokenizer)
-        for batch in text_slices(batches, "text", 6_000_000):
+        for batch in text_slices(batches, "text", 2_000_000):
             ids, ends = encoder.encode(batch["text"])
             rows, begin = [], 0
             for doc, end in zip(batch["doc_id"].to_pylist(), ends.tolist()):

@@ -58,7 +58,7 @@ def split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 class TextEncoder:
     """Token ids of texts by the tokenizer file at `path`, without special tokens added."""
 
-    def __init__(self, path: str, most_parts: int = 1_000_000):
+    def __init__(self, path: str, most_parts: int = 300_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.parts = Memory(self._part, most_parts)
