@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from shelfprice.operators import commands as C
 from shelfprice.plans import loading
 from shelfprice.streaming import commands as S
-from shelfprice.streaming import snapshots
+from shelfprice.streaming import adaptively, configured, snapshots
 
 from .builders import MESSAGE_SCHEMA, SNAPSHOT_SCHEMA, price_table_set, record, version_of
 
@@ -80,6 +80,14 @@ def test_a_batch_writes_only_the_buckets_of_its_users(spark, tmp_path):
         assert len(written) == 1
 
 
+def test_jobs_on_a_micro_batch_use_adaptive_execution(spark):
+    seen = []
+    look = lambda: (spark.conf.get("spark.sql.adaptive.enabled"), spark.conf.get("spark.sql.shuffle.partitions"))
+    with configured(spark, adaptive_enabled="false", shuffle_partitions="3"):  # as in a stream with state
+        adaptively(lambda batch, number: seen.append((number, *look())), "8")(spark.range(1), 5)
+        assert seen == [(5, "true", "8")] and look() == ("false", "3")
+
+
 def test_a_second_file_after_the_next_days_load_is_stored(spark, tmp_path):
     base, root = str(tmp_path / "tables"), str(tmp_path / "store")
     first, second = date(2025, 6, 19), date(2025, 6, 20)
