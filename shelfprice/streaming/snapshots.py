@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import utc_date
 from ..settings import DEFAULT, Params
 from ..sources import store
+from . import adaptively
 
 
 def apply_batch(batch: DataFrame, batch_id: int, base: str, root: str, params: Params) -> None:
@@ -55,7 +56,8 @@ def run_snapshot_stream(spark: SparkSession, landing: str, base: str, root: str,
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .parquet(landing))
     query = (
-        stream.writeStream.foreachBatch(lambda df, bid: apply_batch(df, bid, base, root, params))
+        stream.writeStream.foreachBatch(adaptively(
+            lambda df, bid: apply_batch(df, bid, base, root, params), spark.conf.get("spark.sql.shuffle.partitions")))
         .option("checkpointLocation", store.path(root, "checkpoint"))
         .trigger(availableNow=True)
         .start()
