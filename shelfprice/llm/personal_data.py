@@ -20,11 +20,11 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfprice.llm.common import table
+from shelfprice.llm.common import table, text_slices
 
 KINDS = ["email", "ip", "card", "phone"]
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -48,6 +48,8 @@ CUES = {
     "ip": re.compile(r"(?i)\b(?:ip|host|server|address|from)\b"),
 }
 
+SLICE_BYTES = 2_000_000  # of text that a worker holds as Python strings at once
+
 REPORT = ["doc_id long", *(f"n_{kind} long" for kind in KINDS), "base_sha256 string", "spans string"]
 
 Span = tuple[str, int, int]
@@ -159,17 +161,17 @@ def train_classifier(patterns: list[str], counts: np.ndarray, belief: np.ndarray
 def learn_patterns(documents: DataFrame) -> frozenset[str]:
     """The patterns of candidates that count as personal data, learned from all documents."""
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
-        for frame in frames:
-            for text in frame["text"]:
+        for part in text_slices(batches, "text", SLICE_BYTES):
+            for text in part["text"].to_pylist():
                 if text:
                     exact = exact_spans(text)
                     seen.update(pattern_of(text, span, True) for span in exact)
                     seen.update("?" + pattern_of(text, span, False) for span in candidate_spans(text, exact))
-        yield pd.DataFrame(list(seen.items()), columns=["pattern", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["pattern", "n"])
 
-    rows = documents.select("text").mapInPandas(count, "pattern string, n long").groupBy("pattern").agg(F.sum("n").alias("n")).collect()
+    rows = documents.select("text").mapInArrow(count, "pattern string, n long").groupBy("pattern").agg(F.sum("n").alias("n")).collect()
     if not rows:
         return frozenset()
     patterns, counts = [r["pattern"] for r in rows], np.array([r["n"] for r in rows], float)
@@ -194,38 +196,44 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """
     patterns = learn_patterns(documents)
 
-    def report(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         join = lambda spans: ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
-        for frame in frames:
+        for part in text_slices(batches, "text", SLICE_BYTES):
             rows = []
-            for doc, text in zip(frame["doc_id"], frame["text"]):
+            for text in part["text"].to_pylist():
                 exact, every = all_spans(text or "", patterns)
                 n = Counter(kind for kind, _, _ in exact)
-                rows.append((doc, *(n[kind] for kind in KINDS), hashlib.sha256(join(exact).encode()).hexdigest(), join(every)))
-            yield pd.DataFrame(rows, columns=[column.split()[0] for column in REPORT])
+                rows.append((*(n[kind] for kind in KINDS), hashlib.sha256(join(exact).encode()).hexdigest(), join(every)))
+            yield pa.RecordBatch.from_arrays([part["doc_id"], *map(pa.array, zip(*rows))], [column.split()[0] for column in REPORT])
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(report, ", ".join(REPORT))
+
+
+def mask(text: str | None, patterns: frozenset[str]) -> str | None:
+    """`text` with every span of personal data replaced by its kind."""
+    spans = all_spans(text, patterns)[1] if text else []
+    parts, at = [], 0
+    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if start >= at:
+            parts += [text[at:start], f"<{kind}>"]
+        at = max(at, end)
+    return "".join(parts) + text[at:] if spans else text
 
-    return documents.select("doc_id", "text").mapInPandas(report, ", ".join(REPORT))
+
+def masked(batches: Iterator[pa.RecordBatch], patterns: frozenset[str]) -> Iterator[pa.RecordBatch]:
+    """The batches with masked `text`, in slices of about SLICE_BYTES, so that neither a worker nor
+    Spark holds a second copy of a whole batch."""
+    for part in text_slices(batches, "text", SLICE_BYTES):
+        at = part.schema.get_field_index("text")
+        field = part.schema.field(at)
+        yield part.set_column(at, field, pa.array([mask(text, patterns) for text in part["text"].to_pylist()], field.type))
 
 
 def redact(documents: DataFrame) -> DataFrame:
     """`documents` with every span of personal data in `text` replaced by its kind, as in <email>.
     All other columns and texts without personal data stay as they are."""
     patterns = learn_patterns(documents)
-
-    def mask(text: str | None) -> str | None:
-        spans = all_spans(text, patterns)[1] if text else []
-        parts, at = [], 0
-        for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
-            if start >= at:
-                parts += [text[at:start], f"<{kind}>"]
-            at = max(at, end)
-        return "".join(parts) + text[at:] if spans else text
-
-    def replace(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield frame.assign(text=[mask(text) for text in frame["text"]])
-
-    return documents.mapInPandas(replace, documents.schema)
+    return documents.mapInArrow(lambda batches: masked(batches, patterns), documents.schema)
 
 
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from shelfprice.llm import (
@@ -106,6 +107,16 @@ def test_benchmark_phrases_and_near_matches_are_found(spark, documents):
     assert 4 not in by_id(decontamination.keep_clean(documents, items))
 
 
+def test_redaction_passes_large_batches_on_in_slices():
+    texts = [f"{'word ' * 200_000}a{i}@example.org" for i in range(8)]  # made up for the test
+    batch = pa.record_batch({"doc_id": list(range(8)), "text": texts, "n": [None, *range(7)]})
+    parts = list(personal_data.masked(iter([batch]), frozenset()))
+    assert max(part.nbytes for part in parts) < 2 * personal_data.SLICE_BYTES < batch.nbytes
+    whole = pa.Table.from_batches(parts)
+    assert whole["text"].to_pylist() == ["word " * 200_000 + "<email>"] * 8
+    assert whole.drop(["text"]).to_pydict() == {"doc_id": list(range(8)), "n": [None, *range(7)]}
+
+
 def test_personal_data_spans_and_redaction(spark):
     # Invented addresses and numbers.
     text = "Mail a.b@host.example.org, call +1 (555) 010-7788, card 4111 1111 1111 1111, host 10.0.0.255 not 10.0.0.256 é"
