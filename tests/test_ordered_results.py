@@ -4,10 +4,11 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfprice.operators import commands as C
 from shelfprice.operators import deals as D
-from shelfprice.operators.sequence import keyed_running_sums
+from shelfprice.operators.sequence import join_per_key, keyed_running_sums
 from shelfprice.settings import Params
 from shelfprice.sources.tables import read_prices, read_table
 
@@ -145,3 +146,22 @@ def test_running_sums_match_brute_force(spark):
         acc[k] = acc.get(k, 0) + v
         want[(k, t)] = acc[k]
     assert got == want
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_busy_senders_rows_are_joined_in_many_tasks(spark, how):
+    # A made-up log: "a" sent nearly all of it, "b" and the sender without an id have no values.
+    df = spark.range(4000).select("id", F.expr("case id when 1 then 'b' when 2 then null else 'a' end").alias("uid"))
+    values = df.where("uid = 'a'").groupBy("uid").agg(F.max("id").alias("last"))
+    joined = join_per_key(df, values.hint("merge"), ["uid"], "id", how)
+    assert sorted(joined.collect(), key=str) == sorted(df.join(values, "uid", how).collect(), key=str)
+    limit, adaptive = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled"
+    before = {name: spark.conf.get(name) for name in (limit, adaptive)}
+    try:
+        spark.conf.set(limit, "-1")
+        spark.conf.set(adaptive, "false")
+        tasks = join_per_key(df, values, ["uid"], "id", how).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert max(row["count"] for row in tasks) < 2000
