@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import gc
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -91,4 +93,24 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int) -> I
         for first, end in zip(cuts, cuts[1:]):
             if end > first:
                 yield batch.slice(first, end - first)
-        pa.default_memory_pool().release_unused()  # else a worker keeps the most that any task needed
+        release_memory()
+
+
+def release_memory() -> None:
+    """Give memory that is no longer used back to the system, Arrow's and, with glibc, that of the C heap."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def releasing(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """`work` on the batches of a partition, followed by a release of the memory it took. Spark uses
+    a worker again for later tasks, and else it would keep the most that any of them needed."""
+
+    def run(batches: Iterator) -> Iterator:
+        yield from work(batches)
+        gc.collect()
+        release_memory()
+
+    return run

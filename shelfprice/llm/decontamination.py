@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfprice.llm.common import numbered_documents, staged, table, text_slices, without
+from shelfprice.llm.common import numbered_documents, releasing, staged, table, text_slices, without
 from shelfprice.llm.tokens import Memory
 
 WINDOW = 10
@@ -70,7 +70,7 @@ def build_index(documents: DataFrame, block_bytes: int = 1_500_000) -> DataFrame
             }], ROW)
 
     ids = documents.select(F.col("doc_id").cast("long"), "text")
-    blocks = ids.mapInArrow(build, INDEX).withColumn("block", F.expr("uuid()"))
+    blocks = ids.mapInArrow(releasing(build), INDEX).withColumn("block", F.expr("uuid()"))
     return staged(blocks, "word-postings")
 
 
@@ -162,7 +162,7 @@ def search(index: DataFrame, items: list[tuple[int, str]], size: int = WINDOW, s
                      for doc in sorted({*spans, *near})],
                     columns=["block", "doc", "spans", "items", "near_items"])
 
-    return index.select("block", "first", "terms", "n_postings", "positions").mapInPandas(match, MATCHES)
+    return index.select("block", "first", "terms", "n_postings", "positions").mapInPandas(releasing(match), MATCHES)
 
 
 def item_blocks(benchmark: DataFrame, most_chars: int) -> Iterator[list[tuple[int, str]]]:

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfprice.llm.common import numbered, staged, table, text_slices
+from shelfprice.llm.common import numbered, releasing, staged, table, text_slices
 from shelfprice.llm.tokens import TextEncoder
 
 CAPACITY = 2048
@@ -43,7 +43,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY)
     null text still makes one piece."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder.shared(tokenizer)
+        encoder = TextEncoder(tokenizer)
         for batch in text_slices(batches, "text", 2_000_000):
             ids, ends = encoder.encode(batch["text"])
             rows, begin = [], 0
@@ -55,7 +55,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY)
                 begin = end
             yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), PIECE_TYPES)], PIECE_COLUMNS)
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(releasing(cut), PIECES)
 
 
 def best_patterns(price: np.ndarray, capacity: int, wanted: np.ndarray) -> list[Counter]:
@@ -182,7 +182,7 @@ def place(pieces: DataFrame, groups: list[tuple[list[int], int]]) -> DataFrame:
             yield frame
 
     ranked = numbered(pieces, "length", ["doc_id", "piece", "ids_crc32"], "_rank")
-    return ranked.select(*PIECE_COLUMNS, "_rank").mapInPandas(assign, f"{PIECES}, sequence_id long, offset long")
+    return ranked.select(*PIECE_COLUMNS, "_rank").mapInPandas(releasing(assign), f"{PIECES}, sequence_id long, offset long")
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfprice.llm.common import numbered_documents, staged, table, text_slices, without
+from shelfprice.llm.common import numbered_documents, releasing, staged, table, text_slices, without
 from shelfprice.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -59,7 +59,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
             found = np.array([fingerprint(text, shingle_words) for text in batch["text"].to_pylist()], np.uint64)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found.view(np.int64))], ["doc_id", "fp"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(compute, "doc_id long, fp long")
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(releasing(compute), "doc_id long, fp long")
 
 
 def joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -128,7 +128,7 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
                 shard, fps = shard[whole:], fps[whole:]
         yield links(shard, fps)
 
-    return placed.repartition("shard").sortWithinPartitions("shard", "ring").select("shard", "fp").mapInPandas(link, "u long, v long")
+    return placed.repartition("shard").sortWithinPartitions("shard", "ring").select("shard", "fp").mapInPandas(releasing(link), "u long, v long")
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

@@ -8,7 +8,6 @@ texts are gathered from them.
 
 from __future__ import annotations
 
-import functools
 import re
 
 import numpy as np
@@ -63,12 +62,6 @@ class TextEncoder:
         self.model = self.tokenizer.model
         self.parts = Memory(self._part, most_parts)
 
-    @staticmethod
-    @functools.lru_cache(maxsize=2)
-    def shared(path: str) -> TextEncoder:
-        """One encoder per worker process and tokenizer file."""
-        return TextEncoder(path)
-
     def _part(self, part: str) -> bytes:
         if SINGLE(part):  # nothing to normalize or split
             letters = part if part.isascii() else BYTE_ALPHABET.pre_tokenize_str(part)[0][0]

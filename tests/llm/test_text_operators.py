@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from shelfprice.llm import (
-    decontamination, language, packing, personal_data, quality, simhash, substrings, warc)
+    common, decontamination, language, packing, personal_data, quality, simhash, substrings, warc)
 from shelfprice.llm.suffixes import Fragments, suffix_array
 
 WORDS = "the of and river stone window lantern market signal harbour meadow copper winter garden engine".split()
@@ -117,6 +117,40 @@ def test_redaction_passes_large_batches_on_in_slices():
     assert whole.drop(["text"]).to_pydict() == {"doc_id": list(range(8)), "n": [None, *range(7)]}
 
 
+def memory_kept_by(work):
+    """MB that this process holds more after `work`, which gets a function that leaves a gap of 96 MB in the C heap."""
+    def leave_gap():
+        blocks = [np.ones(12_000) for _ in range(1000)]
+        last.append(blocks[-1])  # behind the gap, so that the heap cannot shrink by itself
+
+    def resident():
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6
+
+    last, before = [], resident()
+    work(leave_gap)
+    return resident() - before
+
+
+def test_memory_of_a_finished_batch_is_given_back():
+    def work(leave_gap):
+        for _ in common.text_slices(iter([pa.record_batch({"text": ["a"]})]), "text", 100):
+            leave_gap()
+
+    assert memory_kept_by(work) < 30
+
+
+def test_memory_of_a_finished_task_is_given_back():
+    def work(leave_gap):
+        def task(batches):
+            yield from batches
+            leave_gap()
+
+        assert list(common.releasing(task)(iter("ab"))) == ["a", "b"]
+
+    assert memory_kept_by(work) < 30
+
+
 def test_personal_data_spans_and_redaction(spark):
     # Invented addresses and numbers.
     text = "Mail a.b@host.example.org, call +1 (555) 010-7788, card 4111 1111 1111 1111, host 10.0.0.255 not 10.0.0.256 é"
