@@ -71,16 +71,14 @@ def sifted(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataF
     return tuple(found.where(part).drop("_word", "_bit", "_bits") for part in (inside, ~inside))
 
 
-def numbered_documents(documents: DataFrame) -> DataFrame:
-    """Each row of `documents` as `document`, with all its columns, and a number `row` of its own."""
-    return staged(documents.select(F.struct("*").alias("document")).withColumn("row", F.monotonically_increasing_id()), "documents")
+def identified_documents(documents: DataFrame) -> DataFrame:
+    """Each row of `documents` as `document`, with all its columns, and `row`, which tells it from others: its
+    doc_id and a checksum of its text. Rows with an id come first in the order of `row`; only repeated ones share it.
 
-
-def without(numbered: DataFrame, gone: DataFrame) -> DataFrame:
-    """The documents of `numbered` whose row is not in `gone`; only texts that may go are shuffled."""
-    gone = staged(gone.select("row"), "removed-documents")
-    doubtful, kept = sifted(numbered, gone, "row")
-    return kept.unionByName(doubtful.join(gone.hint("merge"), "row", "left_anti")).select("document.*")
+    Nothing is written, so a filter takes no room for a copy of the texts. It reads `documents` more than once instead.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.unhex(F.sha2("text", 256)).alias("checksum"))
+    return documents.select(F.struct("*").alias("document"), row.alias("row"))
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfprice.llm.common import numbered_documents, releasing, staged, table, text_slices, without
+from shelfprice.llm.common import identified_documents, releasing, sifted, staged, table, text_slices
 from shelfprice.llm.tokens import Memory
 
 WINDOW = 10
@@ -34,9 +34,8 @@ WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 # Bytes of words stay, ASCII capitals become small, all other bytes become spaces.
 WORD_BYTES = bytes(b if WORD.match(bytes([b])) else 32 for b in bytes(range(256)).lower())
 
-ROW = pa.schema([(name, pa.list_(pa.int64())) for name in ("doc_id", "first", "n_words")]
-                + [(name, pa.binary()) for name in ("terms", "n_postings", "positions")])
-INDEX = "doc_id array<long>, first array<long>, n_words array<long>, terms binary, n_postings binary, positions binary"
+ROW = [*((name, pa.list_(pa.int64())) for name in ("first", "n_words")), *((name, pa.binary()) for name in ("terms", "n_postings", "positions"))]
+INDEX = "first array<long>, n_words array<long>, terms binary, n_postings binary, positions binary"
 MATCHES = "block string, doc int, spans array<struct<first:long,end:long>>, items array<long>, near_items array<long>"
 
 
@@ -67,10 +66,11 @@ def build_index(documents: DataFrame, block_bytes: int = 1_500_000) -> DataFrame
                 "doc_id": part["doc_id"].to_pylist(), "first": first, "n_words": n,
                 "terms": distinct.tobytes(), "n_postings": counts.astype("<u4").tobytes(),
                 "positions": position[order].astype("<u4").tobytes(),
-            }], ROW)
+            }], pa.schema([("doc_id", pa.list_(part["doc_id"].type)), *ROW]))
 
-    ids = documents.select(F.col("doc_id").cast("long"), "text")
-    blocks = ids.mapInArrow(releasing(build), INDEX).withColumn("block", F.expr("uuid()"))
+    ids = documents.select("doc_id", "text")
+    row = f"doc_id array<{ids.schema['doc_id'].dataType.simpleString()}>, {INDEX}"
+    blocks = ids.mapInArrow(releasing(build), row).withColumn("block", F.expr("uuid()"))
     return staged(blocks, "word-postings")
 
 
@@ -181,7 +181,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW
                   block_chars: int = 20_000_000) -> DataFrame:
     """How much of each document occurs in the benchmark.
 
-    `documents` has doc_id and text, `benchmark` item_id and text; other columns are ignored.
+    `documents` has doc_id, of any type, and text, `benchmark` item_id and text; other columns are ignored.
     Returns one row per row of `documents`: doc_id, n_words, n_hit (words inside an exact match
     of `size` consecutive item words), items and near_items (sorted ids of items with exact
     matches, and with proximity matches only). A null or empty text has no words and no match;
@@ -209,9 +209,11 @@ def contamination(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW
 def keep_clean(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """`documents` without those that hold an exact match of benchmark text. Each row is judged by its own
     text; all columns stay as they are, whatever their names."""
-    numbered = numbered_documents(documents)
-    found = contamination(numbered.select(F.col("row").alias("doc_id"), "document.text"), benchmark)
-    return without(numbered, found.where("n_hit > 0").select(F.col("doc_id").alias("row")))
+    rows = identified_documents(documents)
+    found = contamination(rows.select(F.col("row").alias("doc_id"), "document.text"), benchmark)
+    gone = staged(found.where("n_hit > 0").select(F.col("doc_id").alias("row")), "removed-documents")
+    doubtful, clean = sifted(rows, gone, "row")  # only texts that may go are shuffled
+    return clean.unionByName(doubtful.join(gone.hint("merge"), "row", "left_anti")).select("document.*")
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:

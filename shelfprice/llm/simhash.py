@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfprice.llm.common import numbered_documents, releasing, staged, table, text_slices, without
+from shelfprice.llm.common import identified_documents, releasing, sifted, staged, table, text_slices
 from shelfprice.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -59,7 +59,8 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
             found = np.array([fingerprint(text, shingle_words) for text in batch["text"].to_pylist()], np.uint64)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found.view(np.int64))], ["doc_id", "fp"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(releasing(compute), "doc_id long, fp long")
+    ids = documents.select("doc_id", "text")
+    return ids.mapInArrow(releasing(compute), ids.select("doc_id").schema.add("fp", "long"))
 
 
 def joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -132,7 +133,7 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The near-duplicate group of every document of `documents` (doc_id, text).
+    """The near-duplicate group of every document of `documents` (doc_id, text); ids are of any type with an order.
 
     Returns doc_id, fp and component_id: the smallest doc_id that can be reached over links between
     fingerprints that differ in at most `max_bits` bits. Null and empty texts have the fingerprint 0
@@ -155,12 +156,14 @@ def keep_first(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     Of repeated rows one stays, and a document without doc_id only if no other of its group has one. All
     columns stay as they are, whatever their names.
     """
-    numbered = numbered_documents(documents)
-    groups = near_duplicate_groups(numbered.select(F.col("row").alias("doc_id"), "document.text"), shingle_words, max_bits)
-    members = staged(groups.select(F.col("doc_id").alias("row"), "component_id").join(numbered.select("row", "document.doc_id"), "row"), "group-members")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
-    first = members.groupBy("component_id").agg(F.min(order).alias("first")).select("first.row")
-    return without(numbered, members.join(staged(first, "kept-documents"), "row", "left_anti"))
+    rows = identified_documents(documents)
+    groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "document.text"), shingle_words, max_bits)
+    members = staged(groups.select(F.col("doc_id").alias("row"), (F.col("doc_id") == F.col("component_id")).alias("first")), "group-members")
+    others = members.where("not first").select("row")
+    repeated = members.where("first").groupBy("row").agg(F.count("*").alias("n")).where("n > 1").select("row")
+    doubtful, single = sifted(rows, others.union(repeated), "row")  # only texts that may go are shuffled
+    first = doubtful.dropDuplicates(["row"]).join(others.hint("merge"), "row", "left_anti")
+    return single.unionByName(first).select("document.*")
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -13,6 +14,7 @@ import pytest
 from shelfprice.llm import (
     common, decontamination, language, packing, personal_data, quality, simhash, substrings, warc)
 from shelfprice.llm.suffixes import Fragments, suffix_array
+from shelfprice.settings import scratch_root
 
 WORDS = "the of and river stone window lantern market signal harbour meadow copper winter garden engine".split()
 
@@ -263,3 +265,18 @@ def test_filters_judge_each_row_whatever_its_id_and_columns(spark):
     assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept.collect()) == sorted([(7, texts[0]), (8, texts[2]), (0, texts[3]), (0, "")])
     clean = decontamination.keep_clean(docs, spark.createDataFrame([(1, sentence(4))], "item_id long, text string"))
     assert clean.columns == docs.columns and clean.count() == len(rows) - 1
+
+
+def test_filters_write_no_copy_of_the_documents(spark, tmp_path):
+    # Made-up pages that do not compress; two of them share a text, one holds a benchmark item.
+    pages = [(i, sentence(max(i, 1)), random.Random(i).randbytes(200_000)) for i in range(20)]
+    docs = spark.createDataFrame(pages, "doc_id long, text string, page binary")
+    docs.write.parquet(f"{tmp_path}/documents")
+    docs = spark.read.parquet(f"{tmp_path}/documents")
+    items = spark.createDataFrame([(1, sentence(4))], "item_id long, text string")
+    scratch = Path(scratch_root(spark))
+    size = lambda: sum(f.stat().st_size for f in scratch.rglob("*.parquet") if f.is_file())
+    for keep, gone in ((simhash.keep_first, 1), (lambda df: decontamination.keep_clean(df, items), 4)):
+        before = size()
+        assert {r["doc_id"]: bytes(r["page"]) for r in keep(docs).collect()} == {i: page for i, _, page in pages if i != gone}
+        assert size() - before < 1_000_000
