@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfprice.settings import new_run_dir
 
@@ -81,6 +82,19 @@ def identified_documents(documents: DataFrame) -> DataFrame:
     return documents.select(F.struct("*").alias("document"), row.alias("row"))
 
 
+BATCH_BYTES = 4_000_000
+
+
+def map_texts(documents: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str) -> DataFrame:
+    """`work` on the Arrow batches of `documents`, each of about BATCH_BYTES or a single longer row.
+
+    By default Spark puts up to 10,000 rows in a batch, however long their texts are, and needs several times its
+    size outside the heap to hand it over. The session keeps the setting, as Spark reads it when the result is used.
+    """
+    documents.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return documents.mapInArrow(releasing(work), schema)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
     """Cut the batches of a partition into slices of about `limit` bytes of `column`;
     a longer text makes a slice of its own."""

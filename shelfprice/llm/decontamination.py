@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfprice.llm.common import identified_documents, releasing, sifted, staged, table, text_slices
+from shelfprice.llm.common import identified_documents, map_texts, releasing, sifted, staged, table, text_slices
 from shelfprice.llm.tokens import Memory
 
 WINDOW = 10
@@ -70,7 +70,7 @@ def build_index(documents: DataFrame, block_bytes: int = 1_500_000) -> DataFrame
 
     ids = documents.select("doc_id", "text")
     row = f"doc_id array<{ids.schema['doc_id'].dataType.simpleString()}>, {INDEX}"
-    blocks = ids.mapInArrow(releasing(build), row).withColumn("block", F.expr("uuid()"))
+    blocks = map_texts(ids, build, row).withColumn("block", F.expr("uuid()"))
     return staged(blocks, "word-postings")
 
 

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfprice.llm.common import numbered, releasing, staged, table, text_slices
+from shelfprice.llm.common import map_texts, numbered, releasing, staged, table, text_slices
 from shelfprice.llm.tokens import TextEncoder
 
 CAPACITY = 2048
@@ -55,7 +55,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY)
                 begin = end
             yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), PIECE_TYPES)], PIECE_COLUMNS)
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(releasing(cut), PIECES)
+    return map_texts(documents.select(F.col("doc_id").cast("long"), "text"), cut, PIECES)
 
 
 def best_patterns(price: np.ndarray, capacity: int, wanted: np.ndarray) -> list[Counter]:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfprice.llm.common import releasing, table, text_slices
+from shelfprice.llm.common import map_texts, table, text_slices
 
 KINDS = ["email", "ip", "card", "phone"]
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -171,7 +171,7 @@ def learn_patterns(documents: DataFrame) -> frozenset[str]:
                     seen.update("?" + pattern_of(text, span, False) for span in candidate_spans(text, exact))
         yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["pattern", "n"])
 
-    rows = documents.select("text").mapInArrow(releasing(count), "pattern string, n long").groupBy("pattern").agg(F.sum("n").alias("n")).collect()
+    rows = map_texts(documents.select("text"), count, "pattern string, n long").groupBy("pattern").agg(F.sum("n").alias("n")).collect()
     if not rows:
         return frozenset()
     patterns, counts = [r["pattern"] for r in rows], np.array([r["n"] for r in rows], float)
@@ -206,7 +206,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
                 rows.append((*(n[kind] for kind in KINDS), hashlib.sha256(join(exact).encode()).hexdigest(), join(every)))
             yield pa.RecordBatch.from_arrays([part["doc_id"], *map(pa.array, zip(*rows))], [column.split()[0] for column in REPORT])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(releasing(report), ", ".join(REPORT))
+    return map_texts(documents.select(F.col("doc_id").cast("long"), "text"), report, ", ".join(REPORT))
 
 
 def mask(text: str | None, patterns: frozenset[str]) -> str | None:
@@ -233,7 +233,7 @@ def redact(documents: DataFrame) -> DataFrame:
     """`documents` with every span of personal data in `text` replaced by its kind, as in <email>.
     All other columns and texts without personal data stay as they are."""
     patterns = learn_patterns(documents)
-    return documents.mapInArrow(releasing(lambda batches: masked(batches, patterns)), documents.schema)
+    return map_texts(documents, lambda batches: masked(batches, patterns), documents.schema)
 
 
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfprice.llm.common import identified_documents, releasing, sifted, staged, table, text_slices
+from shelfprice.llm.common import identified_documents, map_texts, releasing, sifted, staged, table, text_slices
 from shelfprice.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -60,7 +60,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found.view(np.int64))], ["doc_id", "fp"])
 
     ids = documents.select("doc_id", "text")
-    return ids.mapInArrow(releasing(compute), ids.select("doc_id").schema.add("fp", "long"))
+    return map_texts(ids, compute, ids.select("doc_id").schema.add("fp", "long"))
 
 
 def joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:

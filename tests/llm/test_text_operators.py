@@ -280,3 +280,14 @@ def test_filters_write_no_copy_of_the_documents(spark, tmp_path):
         before = size()
         assert {r["doc_id"]: bytes(r["page"]) for r in keep(docs).collect()} == {i: page for i, _, page in pages if i != gone}
         assert size() - before < 1_000_000
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], ["n", "size"])
+
+    texts = spark.range(0, 300, 1, 1).selectExpr("repeat('long ', 20000) as text")
+    found = common.map_texts(texts, sizes, "n long, size long").collect()
+    assert sum(r["n"] for r in found) == 300
+    assert max(r["size"] for r in found) < common.BATCH_BYTES + 200_000
